@@ -1,0 +1,27 @@
+"""Joining facts to dimensions.
+
+Spark already chooses the physical join: a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, otherwise both sides are shuffled and
+sort-merged, and adaptive execution re-plans at run time from measured sizes and splits skewed
+partitions. :func:`bounded_dimension` adds an explicit broadcast hint only for tables whose row
+count was checked against a limit, so a table that grows past the limit falls back to the
+planner's shuffle join instead of being shipped to every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limit below which a dimension is broadcast on purpose. Dimension rows here are short
+# (ids and a few names), so 1M rows stay well under 100 MB on every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Counting a dimension read from parquet is answered from file footers, so the check is cheap.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
