@@ -19,9 +19,13 @@ from fieldstone.session import store_path
 UTC = dt.timezone.utc
 
 
-def _manifests(spark: SparkSession, root: str):
+def _manifests(spark: SparkSession, root: str, now: dt.datetime | None = None):
+    """Manifest rows; with ``now``, each carries its age in microseconds (computed in Spark, in UTC)."""
     try:
-        return spark.read.schema("version string, built_at timestamp, trigger string").json(root + "/_manifests").collect()
+        df = spark.read.schema("version string, built_at timestamp, trigger string").json(root + "/_manifests")
+        if now is not None:
+            df = df.withColumn("age_us", F.unix_micros(F.lit(now)) - F.unix_micros("built_at"))
+        return df.collect()
     except Exception:
         return []
 
@@ -33,11 +37,10 @@ def refresh_aggregate(spark: SparkSession, name: str, build: Callable[[], DataFr
     if now.tzinfo is None:
         now = now.replace(tzinfo=UTC)
     root = store_path(spark, "aggregates", name)
-    latest = max(_manifests(spark, root), key=lambda r: (r["built_at"], r["version"]), default=None)
+    latest = min(_manifests(spark, root, now), key=lambda r: (r["age_us"], r["version"]), default=None)
     if latest is not None:
-        built_at = latest["built_at"]
-        built_at = built_at.replace(tzinfo=UTC) if built_at.tzinfo is None else built_at
-        if latest["trigger"] == str(trigger) and now - built_at < max_age:
+        max_age_us = int(max_age.total_seconds() * 1_000_000)
+        if latest["trigger"] == str(trigger) and 0 <= latest["age_us"] < max_age_us:
             return spark.read.parquet(f"{root}/v={latest['version']}")
     version = now.strftime("%Y%m%dT%H%M%S%f")
     build().write.mode("overwrite").parquet(f"{root}/v={version}")

@@ -38,12 +38,12 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False), digits)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True), digits)
     return v
 
 
