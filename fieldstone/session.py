@@ -95,3 +95,40 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, module) -> None:
+    """Make the top-level package of ``module`` importable in executor Python workers.
+
+    The package is zipped once per session and handed to ``SparkContext.addPyFile`` (the
+    programmatic form of ``--py-files``), so functions that run on executors (model calls,
+    pandas UDFs) resolve even where the package is not installed on the workers.
+    """
+    import importlib
+    import zipfile
+
+    name = module.__name__ if hasattr(module, "__name__") else str(module)
+    top = name.split(".")[0]
+    key = (id(spark.sparkContext), top)
+    if key in _SHIPPED or top in ("__main__", "builtins"):
+        return
+    package = importlib.import_module(top)
+    source = getattr(package, "__file__", None)
+    if not source:
+        return
+    _SHIPPED.add(key)
+    if os.path.basename(source) != "__init__.py":
+        spark.sparkContext.addPyFile(os.path.abspath(source))
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(source))
+    archive = os.path.join(tempfile.mkdtemp(prefix="fieldstone-code-"), f"{top}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
