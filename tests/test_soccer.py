@@ -48,3 +48,27 @@ def test_unlikely_goals_sorted_and_scored(spark, sf_mid):
     assert probs == sorted(probs) and all(0 < p < 1 for p in probs)
     assert all(r.shot_type != "Penalty" for r in rows)
     assert all(isinstance(r.match_date, dt.date) for r in rows)
+
+
+def test_sql_functions_equal_column_functions(spark, sf_mid):
+    from fieldstone.functions.sql_functions import register_functions
+    from fieldstone.sources.tables import read_table
+    register_functions(spark)
+    read_table(spark, sf_mid, "match_events").createOrReplaceTempView("events_for_sql")
+    via_sql = spark.sql("""
+        SELECT id, shot_distance(positions[0].x, positions[0].y) AS d, shot_angle(positions[0].x, positions[0].y) AS a,
+               match_minute(matchPeriod, eventSec) AS m
+        FROM events_for_sql WHERE eventName = 'Shot' AND size(positions) > 0""")
+    first = F.try_element_at("positions", F.lit(1))
+    via_columns = (read_table(spark, sf_mid, "match_events").where(F.col("eventName") == "Shot")
+                   .where(F.size("positions") > 0)
+                   .select("id", shot_distance(first["x"], first["y"]).alias("d"), shot_angle(first["x"], first["y"]).alias("a"),
+                           match_minute().alias("m")))
+    via_sql, via_columns = via_sql.dropDuplicates(["id"]), via_columns.dropDuplicates(["id"])
+    joined = via_sql.alias("s").join(via_columns.alias("c"), "id")
+    assert joined.count() == via_columns.count() > 0
+    worst = joined.select(F.max(F.abs(F.col("s.d") - F.col("c.d"))).alias("d"),
+                          F.max(F.abs(F.col("s.a") - F.col("c.a"))).alias("a"),
+                          F.sum((~F.col("s.m").eqNullSafe(F.col("c.m"))).cast("int")).alias("m"),
+                          F.sum((F.col("s.a").isNull() != F.col("c.a").isNull()).cast("int")).alias("n")).first()
+    assert worst.d < 1e-9 and worst.a < 1e-9 and worst.m == 0 and worst.n == 0
