@@ -19,12 +19,13 @@ an anchor, their windows travel on their own, by their content, instead of all t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import fieldstone
 from fieldstone.llm.runindex import RunLengthIndex
@@ -205,8 +206,8 @@ def _index_pieces(length: int):
     return compare
 
 
-def _cut_out(length: int):
-    """Merge the repeated ranges of each text and remove them."""
+def _cut_out(length: int, whole_characters: bool):
+    """Merge the repeated ranges of each text and remove them; the row's other columns pass through."""
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes, removed, spans, kept = [], [], [], []
         for text, ranges in zip(batch.column(1), batch.column(2), strict=True):
@@ -221,6 +222,13 @@ def _cut_out(length: int):
                         merged[-1][1] = max(b, merged[-1][1])
                     elif a < b:
                         merged.append([a, b])
+            if whole_characters:
+                inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+                for r in merged:
+                    while inside(r[0]):
+                        r[0] += 1
+                    while inside(r[1]):
+                        r[1] -= 1
             cuts = [0, *(x for r in merged for x in r), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
             sizes.append(len(text))
@@ -228,22 +236,27 @@ def _cut_out(length: int):
             spans.append(merged)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-             pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())], ["id", "n_bytes", "n_removed", "spans", "kept"])
+             pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary()), batch.column(3)],
+            ["id", "n_bytes", "n_removed", "spans", "kept", "row"])
 
     return convert
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
-    """``id, n_bytes, n_removed, spans, kept`` for every row of ``docs``.
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
+                      carry: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
+    """``id, n_bytes, n_removed, spans, kept, row`` for every row of ``docs``.
 
     ``spans`` lists the maximal removed ranges ``[start, end)`` in bytes of the UTF-8 text, ``kept``
-    is the rest. Null texts are empty. Repeated rows of one id are the same document: none counts as
+    is the rest, and ``row`` holds the columns named in ``carry``. A range may begin or end within a
+    character; with ``whole_characters`` such a character stays. Null texts are empty. Repeated rows of one id are the same document: none counts as
     earlier than the other. Rows without an id stay whole and are no source of matches. Texts shorter
     than ``length`` stay whole. An empty table gives an empty result; other columns are not read.
     """
     spark = docs.sparkSession
     ship_package(spark, fieldstone)
-    docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    row = F.struct(*(F.col(f"`{c}`") for c in carry)) if carry else F.lit(None).cast("int")
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"), row.alias("row"))
+    docs = rows.select("id", "text")
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = docs.where("id is not null")
     found = saved(map_batches(placed, _span_digests(length, parts), PACKED).groupBy("part").applyInArrow(_settle, FOUND), "spans")
@@ -253,8 +266,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     indexed = (pieces.withColumn("part", F.pmod("anchor", F.lit(parts))).groupBy("part").applyInArrow(_index_pieces(length), FOUND))
 
     ranges = (found.where("anchor is null").unionByName(indexed).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("ranges")))
-    return map_batches(docs.join(ranges, "id", "left").select("id", "text", "ranges"), _cut_out(length),
-                       "id long, n_bytes long, n_removed long, spans array<array<long>>, kept binary")
+    schema = StructType.fromDDL("id long, n_bytes long, n_removed long, spans array<array<long>>, kept binary")
+    return map_batches(rows.join(ranges, "id", "left").select("id", "text", "ranges", "row"), _cut_out(length, whole_characters),
+                       schema.add("row", rows.schema["row"].dataType))
+
+
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+    """``docs`` with every column and row, its texts without repeated passages. An ``n_chars`` column is counted anew."""
+    found = repeated_passages(docs, id_col, text_col, length, carry=docs.columns, whole_characters=True)
+    text = F.when(F.col(f"row.`{text_col}`").isNotNull(), F.col("kept").cast("string"))
+    changed = {text_col: text} | ({"n_chars": F.when(text.isNotNull(), F.length(text).cast("long"))} if "n_chars" in docs.columns else {})
+    return found.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

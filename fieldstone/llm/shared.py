@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import fieldstone
 from fieldstone.session import checkpoint_dir, ship_package
@@ -23,7 +25,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Apply ``convert`` to every Arrow batch of ``df`` in the executors' Python workers."""
     ship_package(df.sparkSession, fieldstone)
 
@@ -32,3 +34,18 @@ def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.R
             yield from convert(batch)
 
     return df.mapInArrow(run, schema)
+
+
+def write_files(files: DataFrame, path: str) -> None:
+    """Write each row's one binary column to a file of its own in the new folder ``path``.
+
+    Spark's text format does it, so the files reach any file system that the cluster does. It ends
+    each file with a line feed, which the file's format must allow for.
+    """
+    files.select(F.col(files.columns[0]).cast("string")).write.option("maxRecordsPerFile", 1).text(path)
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """``content``: the bytes of each file that :func:`write_files` wrote to ``path``."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    return found.where("length > 0").select("content")

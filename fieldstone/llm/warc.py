@@ -4,8 +4,7 @@ A package holds one WARC file, each record compressed on its own, and an index w
 every record. Both are stored members, so their bytes lie in the package as they are: the reader
 takes their places from the ZIP directory and cuts each record out by its range.
 
-Packages are written and read by Spark's own file formats, which reach any file system that the
-cluster does. The text format ends each package with a line feed; it is declared as the ZIP comment.
+The line feed that ends each written file is declared as the ZIP comment.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import fieldstone
-from fieldstone.llm.shared import map_batches
+from fieldstone.llm.shared import map_batches, read_files, write_files
 from fieldstone.session import checkpoint_dir, ship_package
 from fieldstone.sources.tables import read_table
 
@@ -138,7 +137,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     linked = keyed.join(holders, "digest", "left")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
     packed = linked.select("page_id", "url", "html", refers_to.alias("refers_to")).mapInArrow(_packages, "package binary")
-    packed.select(F.col("package").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
+    write_files(packed, path)
 
 
 def _read_record(raw: bytes) -> tuple:
@@ -176,8 +175,7 @@ def _read_packages(with_payload: bool):
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """The records of all packages in the folder ``path``; revisits have no payload of their own."""
-    packages = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where("length > 0").select("content")
-    return map_batches(packages, _read_packages(with_payload), RECORDS)
+    return map_batches(read_files(spark, path), _read_packages(with_payload), RECORDS)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
