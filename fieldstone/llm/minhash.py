@@ -77,12 +77,13 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``id, shingles`` for rows ``id, text``: the sorted 64-bit hashes as bytes."""
+    """``id, shingles, sketch`` for rows ``id, text`` with words: the sorted 64-bit hashes as bytes, and their sketch."""
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sets = [s.tobytes() for s in shingle_sets(*text_bytes(batch.column(1)), words)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+        sets = list(shingle_sets(*text_bytes(batch.column(1)), words))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
+                                          pa.array([sketch_of(s).tobytes() for s in sets], pa.binary())], ["id", "shingles", "sketch"])
 
-    return map_batches(docs, convert, "id long, shingles binary")
+    return map_batches(docs, convert, "id long, shingles binary, sketch binary")
 
 
 def similar(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -148,7 +149,7 @@ def _hidden_links(banded: DataFrame, found: DataFrame, sets: DataFrame, percent:
     as_other = member.select("*", own("blocks", 1).alias("block"), F.explode(span("query_blocks")).alias("query_block"), F.lit(False).alias("query"))
     as_query = (member.where("component <> main")
                 .select("*", own("query_blocks", 2).alias("query_block"), F.explode(span("blocks")).alias("block"), F.lit(True).alias("query")))
-    rows = as_other.unionByName(as_query).select("band", "value", "block", "query_block", "id", "component", "query", "sketch")
+    rows = as_other.unionByName(as_query).select("band", "value", "block", "query_block", "id", "component", "query")
     ship_package(banded.sparkSession, fieldstone)
     return (rows.join(sets, "id").groupBy("band", "value", "block", "query_block")
             .applyInArrow(_block_links(percent), "a long, b long"))
@@ -171,7 +172,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     width = 2 * BINS // BANDS
     pieces = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.substring(F.col("sketch"), k * width + 1, F.lit(width)))
-    banded = classes.select("id", "n_shingles", "sketch", F.posexplode(pieces).alias("band", "value"))
+    banded = classes.select("id", "n_shingles", F.posexplode(pieces).alias("band", "value"))
     rank = lambda: F.struct(F.xxhash64(F.pmod("band", F.lit(HUB_ORDERS)), "id"), "id")
     hubs = (banded.groupBy("band", "value").agg(F.min(rank()).getField("id").alias("hub"), F.count("*").alias("n"), F.max("n_shingles").alias("most"))
             .where("n > 1").select("band", "value", "hub"))
