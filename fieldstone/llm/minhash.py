@@ -79,9 +79,12 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
     """``id, shingles, sketch`` for rows ``id, text`` with words: the sorted 64-bit hashes as bytes, and their sketch."""
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sets = list(shingle_sets(*text_bytes(batch.column(1)), words))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
-                                          pa.array([sketch_of(s).tobytes() for s in sets], pa.binary())], ["id", "shingles", "sketch"])
+        found = [(i, s.tobytes(), sketch_of(s).tobytes())
+                 for i, s in zip(batch.column(0).to_pylist(), shingle_sets(*text_bytes(batch.column(1)), words), strict=True) if len(s)]
+        if found:
+            ids, sets, sketched = zip(*found, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary()), pa.array(sketched, pa.binary())],
+                                             ["id", "shingles", "sketch"])
 
     return map_batches(docs, convert, "id long, shingles binary, sketch binary")
 
@@ -179,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = saved(banded.join(hubs, ["band", "value"]), "buckets")
 
     members = banded.select("id").distinct()
-    sets = saved(full_sets(docs.join(members, "id").dropDuplicates(["id"]), words), "sets")
+    sets = saved(full_sets(docs.join(members, "id").groupBy("id").agg(F.max("text").alias("text")), words), "sets")
     pairs = banded.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     pairs = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
              .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"))

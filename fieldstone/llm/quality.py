@@ -104,7 +104,7 @@ class ByteNetwork:
             own = offsets[begin:end + 1]
             _, response, first = self._halves(data[own[0]:own[-1]], own - own[0])
             features = self._pooled(response.max(1), first)[1]
-            out[begin:end] = 1 / (1 + np.exp(-np.clip((features @ self.out + self.bias).astype(float), -700, 700)))
+            out[begin:end] = np.exp(-np.logaddexp(0, -(features @ self.out + self.bias).astype(float)))
         return out
 
 

@@ -46,8 +46,8 @@ class FtrlModel:
         self.numbers, self.weights, self.bias = numbers, weights, bias
 
     @classmethod
-    def fit(cls, data: np.ndarray, offsets: np.ndarray, labels: np.ndarray, passes: int = 4, alpha: float = 0.1,
-            beta: float = 1.0, l1: float = 2.0, l2: float = 0.1) -> FtrlModel:
+    def fit(cls, data: np.ndarray, offsets: np.ndarray, labels: np.ndarray, passes: int = 3, alpha: float = 1.0,
+            beta: float = 1.0, l1: float = 6.0, l2: float = 0.1) -> FtrlModel:
         rows = [np.zeros(0, np.int64)] * len(labels)
         for begin, row, feature in text_features(data, offsets):
             pairs = np.unique(row << WEIGHT_BITS | feature)
@@ -86,7 +86,7 @@ class FtrlModel:
             pairs = np.unique(row[hit] << WEIGHT_BITS | feature[hit])
             own = self.weights[np.searchsorted(self.numbers, pairs & ((1 << WEIGHT_BITS) - 1))]
             np.add.at(total, begin + (pairs >> WEIGHT_BITS), own)
-        return 1 / (1 + np.exp(-np.clip(total, -700, 700)))
+        return np.exp(-np.logaddexp(0, -total))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> DataFrame:
