@@ -6,8 +6,8 @@ The feeds resend rows as exact copies. Two cases:
   row per id. This shuffles on the id, which spreads evenly even when another key is hot.
 * A table with no id (``web_sessions``): "rows repeated in full count once". Shuffling whole
   rows (nested hit arrays included) to compare them is the expensive part at scale, so the
-  row is reduced to a 128-bit digest (two independently seeded 64-bit xxHash values over every
-  column, nested fields included) and only the digest plus the columns a query needs cross the
+  row is reduced to a 128-bit digest (two independently seeded 64-bit xxHash values over its JSON
+  text, which tells NULLs, empty arrays and microseconds apart) and only the digest plus the columns a query needs cross the
   shuffle. Two different rows share a digest with probability about n^2 / 2^129 (below 1e-14 for
   a trillion rows).
 """
@@ -23,11 +23,17 @@ DIGEST_COLUMNS = ("_row_digest_a", "_row_digest_b")
 _SEED_SALT = "fieldstone-row-digest"
 
 
+def row_text(*columns: Column) -> Column:
+    """The columns' values as JSON, NULLs included and timestamps to the microsecond."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                                          "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+
 def row_digest(df: DataFrame) -> list[Column]:
     """Two 64-bit hashes of the whole row, under different seeds."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return [F.xxhash64(*cols).alias(DIGEST_COLUMNS[0]),
-            F.xxhash64(F.lit(_SEED_SALT), *cols).alias(DIGEST_COLUMNS[1])]
+    text = row_text(*(F.col(f"`{c}`") for c in df.columns))
+    return [F.xxhash64(text).alias(DIGEST_COLUMNS[0]),
+            F.xxhash64(F.lit(_SEED_SALT), text).alias(DIGEST_COLUMNS[1])]
 
 
 def distinct_rows(df: DataFrame, keep: Sequence[str | Column] | None = None) -> DataFrame:

@@ -2,9 +2,12 @@
 
 Training is Spark ML: the executors compute gradients over their partitions and the driver
 holds only the coefficients. Features are prepared in one pipeline so stored models score new
-rows the same way: numeric NULLs are filled with the training mean, each string value gets its
-own indicator (NULL and values unseen in training fall in the one bucket with no indicator, so
-they add no category term), and the label may be boolean or 0/1.
+rows the same way: numeric NULLs are filled with the training mean, each string value and NULL get
+an indicator of their own (values unseen in training have none, so they add no category term), and
+the label may be boolean or 0/1.
+
+A stored model is a version folder of its own whose description is written last. Readers take the
+newest complete version, so replacing a model never disturbs them, nor another writer.
 """
 
 from __future__ import annotations
@@ -15,12 +18,14 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstone.session import store_path
+from fieldstone.sources.store import quote, run_id
 
 LABEL = "_label"
 PROB = "_positive_prob"
@@ -36,10 +41,10 @@ def logistic_pipeline(numeric: Sequence[str], categorical: Sequence[str], *, max
         stages.append(Imputer(inputCols=list(numeric), outputCols=imputed, strategy="mean"))
         features += imputed
     for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"_idx_{c}", handleInvalid="keep",
+        stages.append(SQLTransformer(statement=f"SELECT *, coalesce('=' || {quote(c)}, 'null') AS {quote('_cat_' + c)} FROM __THIS__"))
+        stages.append(StringIndexer(inputCol=f"_cat_{c}", outputCol=f"_idx_{c}", handleInvalid="keep",
                                     stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"_idx_{c}", outputCol=f"_ohe_{c}", dropLast=True,
-                                    handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCol=f"_idx_{c}", outputCol=f"_ohe_{c}", dropLast=True))
         features.append(f"_ohe_{c}")
     stages.append(VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep"))
     stages.append(LogisticRegression(featuresCol="_features", labelCol=LABEL, regParam=0.0,
@@ -67,7 +72,7 @@ def positive_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` plus ``_positive_prob``, the model's probability of label 1. Other columns pass through."""
     scored = model.transform(df)
     out = scored.withColumn(PROB, vector_to_array(F.col("_probability")).getItem(1))
-    helper = [c for c in out.columns if c.startswith(("_imp_", "_idx_", "_ohe_"))] + \
+    helper = [c for c in out.columns if c.startswith(("_imp_", "_cat_", "_idx_", "_ohe_"))] + \
              ["_features", "_raw", "_probability", "_prediction"]
     return out.drop(*helper)
 
@@ -92,24 +97,39 @@ def model_path(spark: SparkSession, name: str) -> str:
     return store_path(spark, "models", name)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, name: str, trained_on: dict | None = None) -> str:
-    """Store ``model`` under ``name``, replacing an earlier one; ``trained_on`` records its input."""
-    path = model_path(spark, name)
-    model.write().overwrite().save(path + "/model")
-    meta = spark.createDataFrame([(name, json.dumps(trained_on or {}, sort_keys=True))], "name string, trained_on string")
-    meta.coalesce(1).write.mode("overwrite").json(path + "/about")
+ABOUT = "name string, trained_on string, saved_at timestamp, path string"
+
+
+def _versions(spark: SparkSession, name: str) -> list:
+    """Descriptions of the complete versions of a stored model, newest first."""
+    try:
+        found = spark.read.schema(ABOUT).json(model_path(spark, name) + "/v=*/about")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return found.orderBy(F.desc("saved_at"), F.desc("path")).collect()
+
+
+def save_model(spark: SparkSession, model: PipelineModel, name: str, trained_on: dict | None = None, replace: bool = True) -> str:
+    """Store ``model`` as the newest version of ``name``; ``trained_on`` records its input.
+
+    With ``replace`` false, a model of that name must not exist yet.
+    """
+    if not replace and _versions(spark, name):
+        raise ValueError(f"model {name} exists")
+    path = f"{model_path(spark, name)}/v={run_id()}"
+    model.write().save(path + "/model")
+    about = spark.range(1).select(F.lit(name).alias("name"), F.lit(json.dumps(trained_on or {}, sort_keys=True)).alias("trained_on"),
+                                  F.current_timestamp().alias("saved_at"), F.lit(path + "/model").alias("path"))
+    about.coalesce(1).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path + "/about")
     return path
 
 
 def load_model(spark: SparkSession, name: str, trained_on: dict | None = None) -> PipelineModel | None:
-    """The model stored under ``name``; None when absent or (if given) trained on other input."""
-    path = model_path(spark, name)
-    try:
-        about = spark.read.json(path + "/about").collect()
-    except Exception:
-        return None
-    if not about:
-        return None
-    if trained_on is not None and json.loads(about[0]["trained_on"]) != json.loads(json.dumps(trained_on, sort_keys=True)):
-        return None
-    return PipelineModel.load(path + "/model")
+    """The newest model stored under ``name``; None when absent or (if given) never trained on that input."""
+    wanted = None if trained_on is None else json.dumps(trained_on, sort_keys=True)
+    for version in _versions(spark, name):
+        if wanted in (None, version["trained_on"]):
+            return PipelineModel.load(version["path"])
+    return None

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldstone.operators.dedup import row_text
 from fieldstone.session import store_path
 from fieldstone.sources.store import quote, replace_table
 
@@ -33,7 +34,7 @@ def content_checksum(df: DataFrame) -> str:
     """Order-independent digest of a table: row count and sum of 64-bit row hashes (maps as sorted entries)."""
     cols = [F.array_sort(F.map_entries(F.col(f"`{f.name}`"))) if f.dataType.typeName() == "map"
             else F.col(f"`{f.name}`") for f in df.schema.fields]
-    row = df.select(F.xxhash64(*cols).cast("decimal(38,0)").alias("h")).agg(F.count(F.lit(1)), F.sum("h")).first()
+    row = df.select(F.xxhash64(row_text(*cols)).cast("decimal(38,0)").alias("h")).agg(F.count(F.lit(1)), F.sum("h")).first()
     return f"{row[0]}:{row[1]}"
 
 

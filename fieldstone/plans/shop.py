@@ -20,7 +20,6 @@ from fieldstone.functions.common import format_currency, safe_divide
 from fieldstone.operators.aggregate_cache import refresh_aggregate
 from fieldstone.operators.dedup import distinct_rows
 from fieldstone.operators.explore import Dimension, Explore, Join, Measure, View, ref
-from fieldstone.operators.joins import bounded_dimension
 from fieldstone.session import store_path
 from fieldstone.sources.tables import Tables
 
@@ -38,7 +37,7 @@ def order_items_explore(t: Tables, user_details: DataFrame | None = None) -> Exp
         "order_items": View("order_items", t.order_items, ("id",)),
         "users": View("users", t.shop_users, ("id",)),
         "inventory_items": View("inventory_items", t.inventory_items, ("id",)),
-        "products": View("products", bounded_dimension(t.products), ("id",)),
+        "products": View("products", (t.products), ("id",)),
     }
     joins = [
         Join("users", ref("order_items", "user_id"), "id"),

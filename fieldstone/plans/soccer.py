@@ -18,7 +18,7 @@ from fieldstone.functions.common import safe_divide
 from fieldstone.functions.soccer import (has_tag, match_minute, player_name, position, shot_angle,
                                          shot_distance)
 from fieldstone.operators import models
-from fieldstone.operators.joins import bounded_dimension
+from fieldstone.session import checkpoint_dir
 from fieldstone.sources.tables import Tables
 
 WORLD_CUP = "World Cup"
@@ -149,7 +149,7 @@ def _with_competition(shots: DataFrame, matches: DataFrame, competitions: DataFr
                       columns: dict[str, str]) -> DataFrame:
     """Left-join shots to their match and competition, adding competition ``columns``."""
     m = matches.select(F.col("wyId").alias("_match_id"), F.col("competitionId").alias("_competition_id"))
-    c = bounded_dimension(competitions.select(F.col("wyId").alias("_comp_key"),
+    c = (competitions.select(F.col("wyId").alias("_comp_key"),
                                               *[F.col(src).alias(dst) for dst, src in columns.items()]))
     return (shots.join(m, shots["matchId"] == m["_match_id"], "left")
             .join(c, F.col("_competition_id") == c["_comp_key"], "left")
@@ -186,27 +186,24 @@ def fit_goal_model(training: DataFrame):
     return models.train_logistic(training, "is_goal", GOAL_FEATURES_NUMERIC, GOAL_FEATURES_CATEGORICAL)
 
 
-def goal_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the goal model, store it as ``goal_model`` and return each training shot's fitted p_goal.
-
-    The training rows are checkpointed once, so fitting and scoring read the same rows without
-    recomputing the shot extraction.
-    """
-    from fieldstone.session import checkpoint_dir
+def _train_goal_model(spark: SparkSession, tables_dir: str):
+    """The fitted and stored goal model, and its training rows, checkpointed so that they are extracted once."""
     checkpoint_dir(spark)
     training = goal_training_set(spark, tables_dir).checkpoint(eager=True)
     model = fit_goal_model(training)
     models.save_model(spark, model, GOAL_MODEL, {"tables": tables_dir})
-    scored = models.positive_probability(model, training)
+    return model, training
+
+
+def goal_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the goal model, store it as ``goal_model`` and return each training shot's fitted p_goal."""
+    scored = models.positive_probability(*_train_goal_model(spark, tables_dir))
     return scored.select("id", "is_goal", F.col(models.PROB).alias("p_goal"))
 
 
 def _goal_model(spark: SparkSession, tables_dir: str):
-    model = models.load_model(spark, GOAL_MODEL, {"tables": tables_dir})
-    if model is None:
-        goal_model_training(spark, tables_dir).count()
-        model = models.load_model(spark, GOAL_MODEL)
-    return model
+    """The stored goal model of these tables, else one trained now."""
+    return models.load_model(spark, GOAL_MODEL, {"tables": tables_dir}) or _train_goal_model(spark, tables_dir)[0]
 
 
 def unlikely_goals_of(model, events: DataFrame, matches: DataFrame, competitions: DataFrame,
@@ -220,7 +217,7 @@ def unlikely_goals_of(model, events: DataFrame, matches: DataFrame, competitions
     m = matches.select(F.col("wyId").alias("_m"), F.to_date("dateutc").alias("match_date"),
                        F.col("label").alias("match_label"))
     p = players.select(F.col("wyId").alias("_p"), player_name().alias("player_name"))
-    tm = bounded_dimension(teams.select(F.col("wyId").alias("_t"), F.col("name").alias("team_name")))
+    tm = (teams.select(F.col("wyId").alias("_t"), F.col("name").alias("team_name")))
     return (scored.join(p, scored["playerId"] == p["_p"], "left")
             .join(tm, scored["teamId"] == tm["_t"], "left")
             .join(m, scored["matchId"] == m["_m"], "left")
@@ -249,7 +246,7 @@ def team_shot_summary_of(events: DataFrame, matches: DataFrame, competitions: Da
     per_team = (joined.groupBy("competition_name", "teamId")
                 .agg(F.sum("n").alias("num_shots"), F.sum("g").alias("num_goals"),
                      F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n")))
-    tm = bounded_dimension(teams.select(F.col("wyId").alias("_t"), F.col("name").alias("team_name")))
+    tm = (teams.select(F.col("wyId").alias("_t"), F.col("name").alias("team_name")))
     return (per_team.join(tm, per_team["teamId"] == tm["_t"], "left")
             .select("competition_name", "teamId", "team_name", "num_shots", "num_goals",
                     safe_divide("num_goals", "num_shots").alias("goal_fraction"),

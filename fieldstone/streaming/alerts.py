@@ -136,23 +136,10 @@ def start_request_alerts(spark: SparkSession, source: str, incidents_path: str,
         batch = batch.persist()
         closed = batch.where(F.col("event") == "closed").select("instance_id", "opened_at", "closed_at", "close_reason")
         _append_new(spark, closed, incidents_path, ["instance_id", "opened_at"])
-        rows = _outbox_rows(batch.select("instance_id", "event", "event_at"), channels)
+        rows = monitoring.notify(batch.select("instance_id", "event", "event_at"), channels)
         _append_new(spark, rows, outbox_path, monitoring.OUTBOX_KEY)
         batch.unpersist()
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def _outbox_rows(changes: DataFrame, channels: DataFrame) -> DataFrame:
-    """Outbox rows for (instance_id, event, event_at) changes, one per channel."""
-    configured = channels.select("display_name", F.col("labels").getItem("email_address").alias("email")) \
-        .limit(monitoring.MAX_CHANNELS + 1).collect()
-    targets = F.array(*[F.struct(F.lit(r["display_name"]).alias("channel"),
-                                 F.lit(r["email"]).cast("string").alias("email_address")) for r in configured])
-    return (changes.select("instance_id", "event", "event_at", F.explode(targets).alias("c"))
-            .select(F.lit(monitoring.POLICY_NAME).alias("policy_name"),
-                    F.lit(monitoring.CONDITION_NAME).alias("condition_name"),
-                    F.lit(monitoring.SEVERITY).alias("severity"), "instance_id", "event", "event_at",
-                    "c.channel", "c.email_address"))
