@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,37 +15,6 @@ def safe_divide(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))
 
 
-def ratio(numerator: str | Column, denominator: str | Column) -> Column:
-    """A share of two counts; NULL when the count below is 0."""
-    return safe_divide(numerator, denominator)
-
-
-def sum_if(predicate: Column) -> Column:
-    """``SUM(IF(p, 1, 0))`` as a bigint; NULL predicates count as false."""
-    return F.sum(F.when(predicate, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-
-
-def avg_if(predicate: Column) -> Column:
-    """``AVG(IF(p, 1, 0))``: the fraction of rows where the predicate holds."""
-    return F.avg(F.when(predicate, F.lit(1.0)).otherwise(F.lit(0.0)))
-
-
-def ends_with_any(s: str | Column, suffixes: Iterable[str]) -> Column:
-    """Case-sensitive suffix test, no dot required: ``'dpng'`` ends with ``'png'``."""
-    c = col(s)
-    out = None
-    for suffix in suffixes:
-        test = c.endswith(suffix)
-        out = test if out is None else (out | test)
-    return F.coalesce(out, F.lit(False)) if out is not None else F.lit(False)
-
-
-def extract_number(s: str | Column, pattern: str, group: int = 1) -> Column:
-    """First capture of ``pattern`` as a bigint; NULL when it does not match."""
-    found = F.regexp_extract(col(s), pattern, group)
-    return F.nullif(found, F.lit("")).try_cast("bigint")
-
-
 def format_currency(amount: str | Column) -> Column:
     """Render ``$#,##0.00``; negative amounts get '-' before '$'."""
     a = col(amount)
@@ -61,8 +28,3 @@ def model_quality(auc: str | Column) -> Column:
     a = col(auc)
     return (F.when(a > 0.9, "good").when(a > 0.8, "fair").when(a > 0.7, "decent")
             .when(a > 0.6, "not great").otherwise("poor"))
-
-
-def utc_date(ts: str | Column) -> Column:
-    """Calendar date of a timestamp in UTC (jobs pin the session zone to UTC)."""
-    return F.to_date(col(ts))

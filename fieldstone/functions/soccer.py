@@ -22,17 +22,6 @@ PERIOD_OFFSETS = {"1H": 0, "2H": 45, "E1": 90, "E2": 105}
 OTHER_PERIOD_OFFSET = 120
 
 
-def is_shot(event_name: str | Column = "eventName", sub_event_name: str | Column = "subEventName") -> Column:
-    """A shot is an event named 'Shot', or a 'Free Kick' whose sub-event is a free-kick shot or penalty."""
-    e, s = col(event_name), col(sub_event_name)
-    return F.coalesce((e == "Shot") | ((e == "Free Kick") & s.isin("Free kick shot", "Penalty")), F.lit(False))
-
-
-def is_penalty(event_name: str | Column = "eventName", sub_event_name: str | Column = "subEventName") -> Column:
-    e, s = col(event_name), col(sub_event_name)
-    return F.coalesce((e == "Free Kick") & (s == "Penalty"), F.lit(False))
-
-
 def has_tag(tags: str | Column = "tags", tag_id: int = GOAL_TAG) -> Column:
     """True when the tag array holds ``tag_id``; NULL or empty arrays give False."""
     return F.coalesce(F.exists(col(tags), lambda t: t["id"] == F.lit(tag_id)), F.lit(False))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ def _manifests(spark: SparkSession, root: str, now: dt.datetime | None = None):
         if now is not None:
             df = df.withColumn("age_us", F.unix_micros(F.lit(now)) - F.unix_micros("built_at"))
         return df.collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 
@@ -47,10 +50,3 @@ def refresh_aggregate(spark: SparkSession, name: str, build: Callable[[], DataFr
     manifest = spark.createDataFrame([(version, now, str(trigger))], "version string, built_at timestamp, trigger string")
     manifest.coalesce(1).write.mode("append").json(root + "/_manifests")
     return spark.read.parquet(f"{root}/v={version}")
-
-
-def stored_versions(spark: SparkSession, name: str) -> DataFrame:
-    """The manifest rows of every stored copy of ``name``, newest first."""
-    rows = _manifests(spark, store_path(spark, "aggregates", name))
-    schema = "version string, built_at timestamp, trigger string"
-    return spark.createDataFrame(rows, schema).orderBy(F.desc("built_at"))

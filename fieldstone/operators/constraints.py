@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldstone.session import checkpoint_dir
 from fieldstone.sources.store import quote, register, version_path
 
 _LENGTH = re.compile(r"^\s*(var)?char\s*\(\s*(\d+)\s*\)\s*$", re.IGNORECASE)
@@ -154,20 +155,25 @@ def insert(spark: SparkSession, spec: TableSpec, rows: DataFrame, columns: Seque
     return full.count()
 
 
-def import_rows(spark: SparkSession, spec: TableSpec, rows: DataFrame, reject_path: str) -> tuple[DataFrame, DataFrame]:
+def import_rows(spark: SparkSession, spec: TableSpec, rows: DataFrame, reject_path: str,
+                fault: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Append rows that pass the spec; set the others apart with a reason.
 
     A row is rejected when it breaks NOT NULL or a length, or when its key repeats with different
     values (in the batch or against stored rows). Identical copies load once, and rows already
-    stored are skipped, so rerunning an import after a stop loads no row twice.
+    stored are skipped, so rerunning an import after a stop loads no row twice. Column ``fault`` may
+    hold a reason for which a row is rejected before these rules. The source is read once.
     Returns (loaded, rejected).
     """
+    checkpoint_dir(spark)
     keys = list(spec.primary_key)
     cols = [c.name for c in spec.all_columns]
-    full = _full_rows(rows, spec, cols)
+    faults = F.lit(None).cast("string") if fault is None else F.col(f"`{fault}`")
+    full = rows.select(*[F.col(f"`{c.name}`").cast(c.value_type).alias(c.name) for c in spec.all_columns], faults.alias("_fault"))
     rules = violation_rules(spec)
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(f"{rule}:{name}")) for name, rule, cond in rules]))
-    checked = full.withColumn("_reasons", reasons)
+    checked = (full.withColumn("_reasons", F.when(F.col("_fault").isNotNull(), F.array("_fault")).otherwise(reasons)).drop("_fault")
+               .checkpoint(eager=True))
     valid = checked.where(F.size("_reasons") == 0).drop("_reasons")
     distinct_valid = valid.dropDuplicates(cols)
     versions = distinct_valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))

@@ -45,8 +45,3 @@ def distinct_rows(df: DataFrame, keep: Sequence[str | Column] | None = None) ->
         return df.dropDuplicates()
     projected = df.select(*keep, *row_digest(df))
     return projected.dropDuplicates(list(DIGEST_COLUMNS)).drop(*DIGEST_COLUMNS)
-
-
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose rows sharing the key are exact copies."""
-    return df.dropDuplicates(list(keys))

@@ -4,13 +4,13 @@ An :class:`Explore` starts from a base view and left-joins other views by declar
 names dimensions, measures and filters; only the views those touch are joined, so Catalyst never
 sees a join the request does not need. Columns are addressed as ``view__column``.
 
-Fan-out. A join declared many-to-one whose right side repeats its key (or one declared
-one-to-many) would repeat left rows and inflate sums. Such a join never meets whole rows of the
-other side. For measures of the other views, the fanning view is first reduced to its distinct
-(join key, dimension values), and those measures are summed once per (dimensions, primary key).
-For measures of the fanning view itself, everything else is reduced to distinct (join key,
-dimension values) before the join. Each group's aggregate then meets the others on the
-dimensions with a null-safe full join. No step emits all pairs of a key's rows, so a hot key
+Every measure counts each row of its own view once. A join that repeats those rows (towards a view
+below the measured one, or one declared many-to-one whose right side repeats its key) would inflate
+sums, so it never meets whole rows of the other side: a fanning view that only supplies dimensions
+or filters is first cut to its distinct (join key, used columns), and when the fanning view itself
+is measured, everything else is cut to distinct (join key, used columns) before the join. Measured
+rows are then reduced to one per (dimensions, primary key). Each view's aggregate meets the others
+on the dimensions with a null-safe full join. No step emits all pairs of a key's rows, so a hot key
 costs its distinct dimension values, not a product of its row counts.
 
 Row filters (``always_where``), group filters (``always_having``), required filters with
@@ -60,7 +60,13 @@ class Join:
 class Dimension:
     name: str
     expr: Column
-    views: tuple[str, ...]
+    columns: tuple[str, ...]        # every ``view__column`` that the expression uses
+
+
+@dataclass
+class Condition:
+    expr: Column
+    columns: tuple[str, ...]        # every ``view__column`` that the expression uses
 
 
 @dataclass
@@ -70,7 +76,7 @@ class Measure:
     view: str                       # the view whose rows the measure counts
     expr: Column | None = None      # value; None for a row count
     where: Column | None = None     # filtered measure: applies to this measure only
-    where_views: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ()   # ``view__column`` of other views that value and filter use
     cast: str | None = None
 
 
@@ -81,12 +87,11 @@ class Explore:
     joins: list[Join]
     dimensions: dict[str, Dimension] = field(default_factory=dict)
     measures: dict[str, Measure] = field(default_factory=dict)
-    always_where: Column | None = None
-    always_where_views: tuple[str, ...] = ()
+    always_where: Condition | None = None
     always_having: Measure | None = None
     having_min: float | None = None
     always_filter: dict[str, object] = field(default_factory=dict)
-    default_filter: tuple[Column, tuple[str, ...]] | None = None
+    default_filter: Condition | None = None
     default_filter_unless: tuple[str, ...] = ()
     fanning: set[str] = field(default_factory=set)
 
@@ -115,12 +120,13 @@ class Explore:
         j = self._join_of(view)
         return j.relationship != "many_to_one" or view in self.fanning
 
-    def check_joins(self) -> DataFrame:
-        """Joins declared many-to-one whose right side repeats a key: (join, repeated_keys, max_rows)."""
+    def check_joins(self, views: Iterable[str] | None = None) -> DataFrame:
+        """Joins (to ``views``, if given) declared many-to-one whose right side repeats a key: (join, repeated_keys, max_rows)."""
+        checked = {j.view for j in self.joins} if views is None else set(self._closure(views))
         spark = self.base.df.sparkSession
         reports = []
         for j in self.joins:
-            if j.relationship != "many_to_one":
+            if j.relationship != "many_to_one" or j.view not in checked:
                 continue
             right = self.views[j.view].df
             per_key = right.groupBy(j.right_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
@@ -133,9 +139,9 @@ class Explore:
             out = out.unionByName(r)
         return out.where(F.col("repeated_keys") > 0)
 
-    def mark_fanning(self) -> list[str]:
+    def mark_fanning(self, views: Iterable[str] | None = None) -> list[str]:
         """Run :meth:`check_joins` and treat every join it reports as fanning. Returns their names."""
-        names = [r["join"] for r in self.check_joins().collect()]
+        names = [r["join"] for r in self.check_joins(views).collect()]
         self.fanning.update(names)
         return names
 
@@ -153,66 +159,34 @@ class Explore:
             df = df.join(right, df[j.left_key] == right[ref(v, j.right_key)], "left")
         return df
 
-    def _filter_columns(self, filters: Mapping[str, object]) -> tuple[list[Column], set[str]]:
-        preds, views = [], set()
-        merged = dict(self.always_filter)
-        merged.update({k: v for k, v in filters.items() if k in self.always_filter})
-        extra = {k: v for k, v in filters.items() if k not in self.always_filter}
-        for name, value in {**merged, **extra}.items():
-            views.add(_view_of(name))
-            preds.append(_predicate(F.col(name), value))
+    def _conditions(self, filters: Mapping[str, object]) -> list[Condition]:
+        """The caller's filters, with the required ones and those that the caller has not waived."""
+        out = [Condition(_predicate(F.col(name), value), (name,)) for name, value in {**self.always_filter, **filters}.items()]
         if self.default_filter is not None and not any(k in self.default_filter_unless for k in filters):
-            preds.append(self.default_filter[0])
-            views.update(self.default_filter[1])
+            out.append(self.default_filter)
         if self.always_where is not None:
-            preds.append(self.always_where)
-            views.update(self.always_where_views)
-        return preds, views
+            out.append(self.always_where)
+        return out
 
     # ---------------------------------------------------------------- queries
     def rows(self, dimensions: Sequence[str] = (), filters: Mapping[str, object] | None = None,
              views: Sequence[str] = ()) -> DataFrame:
         """Joined, filtered rows (for drill-down); only the views named or needed are joined."""
-        preds, fviews = self._filter_columns(filters or {})
+        conditions = self._conditions(filters or {})
         dims = [self.dimensions[d] for d in dimensions]
-        needed = set(views) | fviews | {v for d in dims for v in d.views}
-        df = self._rows(sorted(needed))
-        for p in preds:
-            df = df.where(p)
-        return df.select("*", *[d.expr.alias(d.name) for d in dims])
+        df = self._rows(sorted({*views, *_views_used([*conditions, *dims])}))
+        return _where(df, conditions).select("*", *[d.expr.alias(d.name) for d in dims])
 
     def query(self, dimensions: Sequence[str], measures: Sequence[str],
               filters: Mapping[str, object] | None = None) -> DataFrame:
-        preds, fviews = self._filter_columns(filters or {})
+        conditions = self._conditions(filters or {})
         dims = [self.dimensions[d] for d in dimensions]
-        dim_views = {v for d in dims for v in d.views}
         wanted = [self.measures[m] for m in measures]
         hidden = [self.always_having] if self.always_having is not None else []
         groups: dict[str, list[Measure]] = {}
         for m in wanted + hidden:
             groups.setdefault(m.view, []).append(m)
-
-        results = []
-        for view, ms in groups.items():
-            mviews = {v for m in ms for v in m.where_views}
-            needed = (dim_views | fviews | mviews | {view}) - {self.base.name}
-            fan = [v for v in self._closure(needed) if self._is_fanning(v)]
-            if not fan:
-                df = self._rows(sorted(needed))
-                for p in preds:
-                    df = df.where(p)
-                results.append(_aggregate(df, dims, ms, None))
-            elif view in fan:
-                results.append(self._fanning_view_group(view, dims, ms, preds, needed))
-            else:
-                # Fanning views only supply dimensions or filters here: cut them to distinct
-                # (key, used columns) and sum each measured row once per dimension combination.
-                reduce_to = {v: self._used_columns(v, dims, preds) for v in fan}
-                df = self._rows(sorted(needed), reduce_to)
-                for p in preds:
-                    df = df.where(p)
-                key = [ref(view, k) for k in self.views[view].primary_key]
-                results.append(_aggregate(df, dims, ms, key))
+        results = [self._measured(view, dims, ms, conditions) for view, ms in groups.items()]
 
         out = results[0]
         names = [d.name for d in dims]
@@ -234,31 +208,35 @@ class Explore:
             out = out.where(F.col(self.always_having.name) > F.lit(self.having_min)).drop(self.always_having.name)
         return out.select(*names, *[m.name for m in wanted])
 
-    def _used_columns(self, view: str, dims: Sequence[Dimension], preds: Sequence[Column]) -> list[str]:
-        cols = self.views[view].df.columns
-        used = set()
-        text = " ".join([str(d.expr) for d in dims] + [str(p) for p in preds])
-        for c in cols:
-            if ref(view, c) in text:
-                used.add(ref(view, c))
-        return sorted(used)
-
-    def _fanning_view_group(self, view: str, dims: Sequence[Dimension], ms: Sequence[Measure],
-                            preds: Sequence[Column], needed: set[str]) -> DataFrame:
-        """Measures of a fanning view: reduce the rest to distinct (join key, dimension values) first."""
-        j = self._join_of(view)
-        others = sorted(needed - {view})
-        rest = self._rows(others)
-        for p in preds:
-            rest = rest.where(p)
-        other_dims = [d for d in dims if view not in d.views]
-        own_dims = [d for d in dims if view in d.views]
-        reached = rest.select(F.col(j.left_key).alias("_join_key"), *[d.expr.alias(d.name) for d in other_dims]).distinct()
-        right = self.views[view].prefixed()
-        joined = reached.join(right, reached["_join_key"] == right[ref(view, j.right_key)], "inner")
-        joined = joined.select("*", *[d.expr.alias(d.name) for d in own_dims])
+    def _measured(self, view: str, dims: Sequence[Dimension], ms: Sequence[Measure], conditions: Sequence[Condition]) -> DataFrame:
+        """The measures of one view per combination of ``dims``."""
+        used = {c for part in (*dims, *conditions, *ms) for c in part.columns}
+        needed = ({_view_of(c) for c in used} | {view}) - {self.base.name}
+        fanning = [v for v in self._closure(needed) if self._is_fanning(v)]
+        reduce_to = {v: [c for c in used if _view_of(c) == v] for v in fanning}
         key = [ref(view, k) for k in self.views[view].primary_key]
-        return _aggregate(joined, dims, ms, key, dims_ready=True)
+        if view not in fanning:
+            df = _where(self._rows(sorted(needed), reduce_to), conditions)
+            return _aggregate(df, dims, ms, key if fanning or view != self.base.name else None)
+        # The fanning view itself is measured: find what reaches it, as distinct values, then join its rows once.
+        join = self._join_of(view)
+        before = [c for c in conditions if view not in _views_used([c])]
+        carried = sorted(c for c in used if _view_of(c) != view)
+        others = self._rows(sorted(needed - {view}), {v: cols for v, cols in reduce_to.items() if v != view})
+        reached = _where(others, before).select(F.col(join.left_key).alias("_join_key"), *carried).distinct()
+        rows = self.views[view].prefixed()
+        joined = reached.join(rows, reached["_join_key"] == rows[ref(view, join.right_key)])
+        return _aggregate(_where(joined, [c for c in conditions if c not in before]), dims, ms, key)
+
+
+def _views_used(parts: Iterable[Dimension | Condition | Measure]) -> set[str]:
+    return {_view_of(c) for part in parts for c in part.columns}
+
+
+def _where(df: DataFrame, conditions: Iterable[Condition]) -> DataFrame:
+    for c in conditions:
+        df = df.where(c.expr)
+    return df
 
 
 def _predicate(column: Column, value) -> Column:
@@ -294,14 +272,12 @@ def _agg_expr(m: Measure, value: Column) -> Column:
     return (out.cast(m.cast) if m.cast else out).alias(m.name)
 
 
-def _aggregate(df: DataFrame, dims: Sequence[Dimension], ms: Sequence[Measure], key: Sequence[str] | None,
-               dims_ready: bool = False) -> DataFrame:
-    dim_cols = [F.col(d.name) for d in dims] if dims_ready else [d.expr.alias(d.name) for d in dims]
+def _aggregate(df: DataFrame, dims: Sequence[Dimension], ms: Sequence[Measure], key: Sequence[str] | None) -> DataFrame:
+    """Aggregate per ``dims``; with ``key``, each measured row counts once, and rows that no join has found not at all."""
+    dim_cols = [d.expr.alias(d.name) for d in dims]
     names = [d.name for d in dims]
     if key is None:
         return df.groupBy(*dim_cols).agg(*[_agg_expr(m, _measure_value(m)) for m in ms])
-    # Symmetric aggregate: one value per (dimensions, primary key), then aggregate.
-    values = df.select(*dim_cols, *[F.col(k) for k in key],
-                       *[_measure_value(m).alias(f"_v_{m.name}") for m in ms])
-    once = values.dropDuplicates([*names, *key])
-    return once.groupBy(*names).agg(*[_agg_expr(m, F.col(f"_v_{m.name}")) for m in ms])
+    found = F.greatest(*[F.col(k).isNotNull() for k in key], F.lit(False))
+    values = df.select(*dim_cols, *key, *[F.when(found, _measure_value(m)).alias(f"_v_{m.name}") for m in ms])
+    return values.dropDuplicates([*names, *key]).groupBy(*names).agg(*[_agg_expr(m, F.col(f"_v_{m.name}")) for m in ms])

@@ -3,15 +3,15 @@
 The model is a per-item Python callable (an OCR, translation or speech client, or a local
 model). The job:
 
-1. takes the distinct non-NULL inputs (a shuffle with partial de-duplication on every
-   partition, so a value held by a third of all rows is one item);
+1. names each non-NULL input by a SHA-256 digest and keeps one copy of it (de-duplicated on every
+   partition before the shuffle, so a value held by a third of all rows is one item);
 2. calls the model on them with ``mapInPandas`` in Arrow batches on the executors, building the
    model once per task with ``make_model()`` and turning exceptions into an ``error`` value;
-3. stores the results (``checkpoint`` into the shared checkpoint folder) before anything reads
-   them, so a retried task or a second action never calls the model again for stored results;
-4. joins the results back to every row on (64-bit hash, input).
+3. stores digests and results (``checkpoint`` into the shared checkpoint folder) before anything
+   reads them, so a retried task or a second action never calls the model again for stored results;
+4. joins the results back to every row on the digest, so payloads meet neither join nor checkpoint.
 
-NULL inputs get NULL output and NULL error without a call.
+NULL inputs get NULL output and NULL error without a call, and take no part in the join.
 """
 
 from __future__ import annotations
@@ -33,42 +33,32 @@ def _describe(exc: BaseException) -> str:
     return text if text.strip() else type(exc).__name__
 
 
-def _call_batches(make_model: ModelFactory, input_col: str):
+def _call_batches(make_model: ModelFactory):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = make_model()
         for batch in batches:
             outputs, errors = [], []
-            for value in batch[input_col]:
+            for value in batch["_input"]:
                 try:
                     outputs.append(model(value))
                     errors.append(None)
                 except Exception as exc:
                     outputs.append(None)
                     errors.append(_describe(exc))
-            yield pd.DataFrame({"_h": batch["_h"], input_col: batch[input_col], "output": outputs, "error": errors})
+            yield pd.DataFrame({"_digest": batch["_digest"], "output": outputs, "error": errors})
     return run
 
 
-def distinct_results(df: DataFrame, make_model: ModelFactory, input_col: str | Column,
-                     output_type: str = "string") -> DataFrame:
-    """(``_h``, ``_input``, output, error) for every distinct non-NULL input, stored once."""
+def enrich(df: DataFrame, make_model: ModelFactory, input_col: str | Column, output_type: str = "string",
+           output: str = "output", error: str = "error") -> DataFrame:
+    """``df`` plus ``output`` and ``error`` from the model applied to ``input_col``, a text or binary value."""
     checkpoint_dir(df.sparkSession)
     ship_package(df.sparkSession, fieldstone)
     ship_package(df.sparkSession, make_model.__module__)
     value = F.col(input_col) if isinstance(input_col, str) else input_col
-    inputs = (df.select(value.alias("_input")).where(F.col("_input").isNotNull()).distinct()
-              .withColumn("_h", F.xxhash64("_input")))
-    input_type = inputs.schema["_input"].dataType.simpleString()
-    schema = f"_h bigint, _input {input_type}, output {output_type}, error string"
-    results = inputs.select("_h", "_input").mapInPandas(_call_batches(make_model, "_input"), schema)
-    return results.checkpoint(eager=True)
-
-
-def enrich(df: DataFrame, make_model: ModelFactory, input_col: str | Column, output_type: str = "string",
-           output: str = "output", error: str = "error") -> DataFrame:
-    """``df`` plus ``output`` and ``error`` from the model applied to ``input_col``."""
-    value = F.col(input_col) if isinstance(input_col, str) else input_col
-    results = distinct_results(df, make_model, value, output_type)
-    keyed = df.withColumn("_input", value).withColumn("_h", F.xxhash64("_input"))
-    joined = keyed.join(results, ["_h", "_input"], "left")
-    return joined.drop("_h", "_input").withColumnRenamed("output", output).withColumnRenamed("error", error)
+    digest = F.sha2(value.cast("binary"), 256).alias("_digest")
+    inputs = df.where(value.isNotNull()).select(digest, value.alias("_input")).dropDuplicates(["_digest"])
+    results = (inputs.mapInPandas(_call_batches(make_model), f"_digest string, output {output_type}, error string")
+               .checkpoint(eager=True).withColumnsRenamed({"output": output, "error": error}))
+    called = df.where(value.isNotNull()).select("*", digest).join(results, "_digest", "left").drop("_digest")
+    return called.unionByName(df.where(value.isNull()), allowMissingColumns=True)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,7 @@ from fieldstone.sources.store import quote, run_id
 
 LABEL = "_label"
 PROB = "_positive_prob"
+LOG_ODDS = "_log_odds"
 
 
 def logistic_pipeline(numeric: Sequence[str], categorical: Sequence[str], *, max_iter: int = 500,
@@ -60,28 +61,55 @@ def _with_label(df: DataFrame, label: str) -> DataFrame:
 
 def train_logistic(df: DataFrame, label: str, numeric: Sequence[str] = (), categorical: Sequence[str] = (),
                    **options) -> PipelineModel:
-    """Fit on ``df``; rows with a NULL label are left out. The input is cached while fitting."""
+    """Fit on ``df``; rows with a NULL label are left out. The input is cached while fitting.
+
+    Fails when the fit has not converged within its iterations.
+    """
     data = _with_label(df, label).persist()
     try:
-        return logistic_pipeline(numeric, categorical, **options).fit(data)
+        pipeline = logistic_pipeline(numeric, categorical, **options)
+        model = pipeline.fit(data)
     finally:
         data.unpersist()
+    fitted = model.stages[-1]
+    if fitted.hasSummary and fitted.summary.totalIterations >= pipeline.getStages()[-1].getMaxIter():
+        raise RuntimeError(f"the fit has not converged after {fitted.summary.totalIterations} iterations")
+    return model
 
 
 def positive_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` plus ``_positive_prob``, the model's probability of label 1. Other columns pass through."""
+    return _scored(model, df, "_probability", PROB)
+
+
+def log_odds(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` plus ``_log_odds`` of label 1, which still ranks rows whose probabilities round to 0 or 1."""
+    return _scored(model, df, "_raw", LOG_ODDS)
+
+
+def seen_values(model: PipelineModel, column: str) -> list[str | None]:
+    """The values of a categorical column that the model has an indicator for."""
+    labels = next(s.labels for s in model.stages if isinstance(s, StringIndexerModel) and s.getInputCol() == f"_cat_{column}")
+    return [None if label == "null" else label[1:] for label in labels]
+
+
+def _scored(model: PipelineModel, df: DataFrame, vector: str, name: str) -> DataFrame:
     scored = model.transform(df)
-    out = scored.withColumn(PROB, vector_to_array(F.col("_probability")).getItem(1))
+    out = scored.withColumn(name, vector_to_array(F.col(vector)).getItem(1))
     helper = [c for c in out.columns if c.startswith(("_imp_", "_cat_", "_idx_", "_ohe_"))] + \
              ["_features", "_raw", "_probability", "_prediction"]
     return out.drop(*helper)
 
 
 def predict(model: PipelineModel, df: DataFrame, label: str, threshold: float = 0.5) -> DataFrame:
-    """Adds ``predicted_<label>_prob`` and ``predicted_<label>`` (1 above the threshold, else 0)."""
-    scored = positive_probability(model, df)
-    return (scored.withColumnRenamed(PROB, f"predicted_{label}_prob")
-            .withColumn(f"predicted_{label}", (F.col(f"predicted_{label}_prob") > threshold).cast("bigint")))
+    """Adds the probability of label 1, that of each label, and the label itself (1 above the threshold, else 0).
+
+    Columns ``predicted_<label>_prob``, ``predicted_<label>_probs`` (array of label and prob, 1 first) and ``predicted_<label>``.
+    """
+    prob = F.col(f"predicted_{label}_prob")
+    each = [F.struct(F.lit(value).cast("bigint").alias("label"), p.alias("prob")) for value, p in ((1, prob), (0, 1 - prob))]
+    return (positive_probability(model, df).withColumnRenamed(PROB, f"predicted_{label}_prob")
+            .withColumns({f"predicted_{label}_probs": F.array(*each), f"predicted_{label}": (prob > threshold).cast("bigint")}))
 
 
 def roc_auc(scored: DataFrame, score: str | Column, label: str | Column) -> float:

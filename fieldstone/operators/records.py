@@ -18,7 +18,7 @@ from fieldstone.sources.store import quote
 _ACCEPTED = {
     "string": ("STRING",),
     "bigint": ("BIGINT", "INT", "SMALLINT", "TINYINT"),
-    "double": ("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT"),
+    "double": ("DOUBLE", "FLOAT", "DECIMAL", "BIGINT", "INT", "SMALLINT", "TINYINT"),
     "boolean": ("BOOLEAN",),
 }
 
@@ -31,7 +31,7 @@ def check_records(records: DataFrame, json_col: str, spec: TableSpec) -> DataFra
     values = []
     for c in spec.all_columns:
         field = F.try_variant_get(v, f"$.{c.name}", "variant")
-        kind = F.schema_of_variant(field)
+        kind = F.regexp_replace(F.schema_of_variant(field), r"\(.*", "")
         accepted = _ACCEPTED.get(c.value_type, (c.value_type.upper(),))
         present = field.isNotNull() & (kind != "VOID")
         reasons.append(F.when(is_object & present & ~kind.isin(*accepted), F.lit(f"wrong JSON type for {c.name}")))

@@ -13,10 +13,9 @@ Semantics:
   breach ('recovered'), or ``auto_close`` after the end of its last bucket when no bucket follows
   within that time ('no_data').
 
-Scale. The previous point of a series is found inside (series, chunk) partitions (one hour of
-points by default), and only the last value of each chunk moves on to the next chunk, so a
-series with very many points is never sorted in a single task. The run and incident steps work
-on per-bucket rows (one per series and minute) and on run boundaries.
+Scale. Points are only sorted within their own bucket; a series' buckets then pass their last value
+on to the next one. The steps for rates, runs and incidents therefore work on one row per series and
+bucket, never on all points of a series.
 """
 
 from __future__ import annotations
@@ -41,40 +40,29 @@ def _seconds(c: Column) -> Column:
     return F.unix_micros(c) / MICROS
 
 
-def counter_deltas(points: DataFrame, keys: Sequence[str], ts: str = "ts", value: str = "value",
-                   chunk_seconds: int = 3600) -> DataFrame:
-    """Each point with ``delta`` (NULL for the series' first point), reset-aware.
-
-    ``points`` must hold one row per (keys, ts).
-    """
-    keys = list(keys)
-    chunk = F.floor(F.unix_micros(F.col(ts)) / (chunk_seconds * MICROS)).alias("_chunk")
-    pts = points.select(*keys, ts, value, chunk)
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(ts)
-    pts = pts.withColumn("_prev", F.lag(value).over(in_chunk))
-    # Carry each chunk's last value into the next non-empty chunk of the series.
-    last = pts.groupBy(*keys, "_chunk").agg(F.max_by(value, ts).alias("_last"))
-    chunks = Window.partitionBy(*keys).orderBy("_chunk")
-    carry = last.withColumn("_carry", F.lag("_last").over(chunks)).drop("_last")
-    pts = pts.join(carry, [*keys, "_chunk"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    delta = F.when(prev.isNull(), F.lit(None)).when(F.col(value) < prev, F.col(value)).otherwise(F.col(value) - prev)
-    return pts.withColumn("delta", delta.cast("bigint")).drop("_prev", "_carry", "_chunk")
+def _rise(value: Column, before: Column) -> Column:
+    """The rise of a counter since ``before``; after a reset, the new value. NULL without an earlier value."""
+    return F.when(value < before, value).otherwise(value - before)
 
 
 def align_rate(points: DataFrame, keys: Sequence[str], period_seconds: int = 60, ts: str = "ts",
                value: str = "value", kind: str = "cumulative") -> DataFrame:
     """Per-second rate per series and bucket; buckets without a delta have no row.
 
-    ``kind='gauge'`` averages the values in each bucket instead.
+    ``points`` must hold one row per (keys, ts). ``kind='gauge'`` averages the values in each bucket instead.
     """
     keys = list(keys)
+    points = points.where(F.col(value).isNotNull()).withColumn("bucket_start", bucket_start(ts, period_seconds))
     if kind == "gauge":
-        return (points.groupBy(*keys, bucket_start(ts, period_seconds).alias("bucket_start"))
-                .agg(F.avg(value).alias("rate")))
-    deltas = counter_deltas(points, keys, ts, value).where(F.col("delta").isNotNull())
-    return (deltas.groupBy(*keys, bucket_start(ts, period_seconds).alias("bucket_start"))
-            .agg((F.sum("delta") / F.lit(float(period_seconds))).alias("rate")))
+        return points.groupBy(*keys, "bucket_start").agg(F.avg(value).alias("rate"))
+    in_bucket = Window.partitionBy(*keys, "bucket_start").orderBy(ts)
+    buckets = (points.withColumn("_rise", _rise(F.col(value), F.lag(value).over(in_bucket)))
+               .groupBy(*keys, "bucket_start")
+               .agg(F.sum("_rise").alias("_inside"), F.min_by(value, ts).alias("_first"), F.max_by(value, ts).alias("_last")))
+    entering = _rise(F.col("_first"), F.lag("_last").over(Window.partitionBy(*keys).orderBy("bucket_start")))
+    return (buckets.withColumn("_entering", entering).where("_inside is not null or _entering is not null")
+            .select(*keys, "bucket_start", ((F.coalesce("_inside", F.lit(0)) + F.coalesce("_entering", F.lit(0)))
+                                            / F.lit(float(period_seconds))).alias("rate")))
 
 
 def _bucket_frame(rates: DataFrame, keys: Sequence[str], threshold: float, period_seconds: int) -> DataFrame:

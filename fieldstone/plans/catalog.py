@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldstone.operators import snapshots
 from fieldstone.operators.constraints import (ColumnSpec, TableSpec, add_column, check_columns, conform,
                                               create_table, import_rows, insert)
-from fieldstone.sources.loaders import read_csv
+from fieldstone.sources.loaders import CORRUPT, read_csv
 from fieldstone.sources.store import quote, version_path
 from fieldstone.sources.tables import Tables
 
@@ -216,19 +216,24 @@ def import_manifest(spark: SparkSession, manifest: dict, specs: dict[str, TableS
     """Import headerless delimited files per manifest; returns {table: (table rows, rejects)}.
 
     Each listed table's files are read as text columns in manifest order (empty fields are NULL),
-    converted to the declared types, validated against the table's spec and appended; rejects
-    are written apart with a reason. Rows already stored are skipped, so a rerun loads none twice.
+    converted to the declared types, validated against the table's spec and appended. Rejects are
+    written apart with a reason: too many or too few fields, text that is no value of the declared
+    type, or a broken rule of the table. Rows already stored are skipped, so a rerun loads none twice.
     """
     out = {}
     for entry in manifest["tables"]:
         name = entry["table_name"]
         columns = [_column_from_manifest(c) for c in entry["columns"]]
-        text_schema = T.StructType([T.StructField(c.name, T.StringType(), True) for c in columns])
+        text_schema = T.StructType([T.StructField(name, T.StringType(), True) for name in [*(c.name for c in columns), CORRUPT]])
         raw = read_csv(spark, list(entry["file_patterns"]), text_schema, header=False)
         spec = specs[name]
-        typed = raw.select(*[F.col(c.name).try_cast(c.value_type).alias(c.name) for c in columns])
+        values = [(c, F.col(f"`{c.name}`").try_cast(c.value_type)) for c in columns]
+        fault = F.coalesce(F.when(F.col(CORRUPT).isNotNull(), F.concat(F.lit("wrong number of fields: "), CORRUPT)),
+                           *[F.when(F.col(f"`{c.name}`").isNotNull() & value.isNull(), F.concat(F.lit(f"{c.name} is not a {c.type}: "), f"`{c.name}`"))
+                             for c, value in values])
+        typed = raw.select(*[value.alias(c.name) for c, value in values], fault.alias("_fault"))
         reject_path = version_path(spark, spec.space + "_rejects", name)
-        out[name] = import_rows(spark, spec, typed, reject_path)
+        out[name] = import_rows(spark, spec, typed, reject_path, "_fault")
     return out
 
 
@@ -239,10 +244,10 @@ def customer_manifest(patterns: list[str]) -> dict:
         {"column_name": "Location", "type_name": "STRING(MAX) NOT NULL"}]}]}
 
 
-def import_customers(spark: SparkSession, patterns: list[str], create: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Import customer CSV shards into Customer (created first unless ``create`` is False)."""
+def import_customers(spark: SparkSession, patterns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Import customer CSV shards into Customer, which is created where it is missing."""
     spec = customer_spec()
-    if create:
+    if not spark.catalog.tableExists(spec.name):
         create_table(spark, spec)
     return import_manifest(spark, customer_manifest(patterns), {"Customer": spec})["Customer"]
 

@@ -182,7 +182,7 @@ def rank_return_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = models.train_logistic(train, LABEL, SESSION_NUMERIC, SESSION_CATEGORICAL, tol=1e-8)
     models.save_model(spark, model, "session_buyer_model", {"tables": tables_dir})
     scored = (models.predict(model, session_features_of(s, *SCORE_RANGE), LABEL)
-              .withColumnRenamed(f"predicted_{LABEL}_prob", "predicted_will_buy_prob"))
+              .drop(f"predicted_{LABEL}_probs").withColumnRenamed(f"predicted_{LABEL}_prob", "predicted_will_buy_prob"))
     return scored.orderBy(F.desc(f"predicted_{LABEL}"), F.desc("predicted_will_buy_prob"), "unique_session_id")
 
 

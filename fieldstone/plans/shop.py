@@ -1,9 +1,8 @@
 """Online-shop metrics over the order-item explore, plus a few direct reports.
 
 The explore joins order items to users, inventory items and products (and, for order-level
-totals, the derived ``user_details`` table). Only the views a request touches are joined.
-``products`` has a fixed size and is broadcast behind a row-count check; the growing tables
-are left to the planner (broadcast when measured small, else sort-merge with skew splitting).
+totals, the derived ``user_details`` table). Only the views a request touches are joined, and how is
+left to the planner (broadcast when measured small, else sort-merge with skew splitting).
 
 Money is ``decimal(18,2)`` in the tables and is summed as ``decimal(38,2)``.
 Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 from fieldstone.functions.common import format_currency, safe_divide
 from fieldstone.operators.aggregate_cache import refresh_aggregate
 from fieldstone.operators.dedup import distinct_rows
-from fieldstone.operators.explore import Dimension, Explore, Join, Measure, View, ref
-from fieldstone.session import store_path
+from fieldstone.operators.explore import Condition, Dimension, Explore, Join, Measure, View, ref
+from fieldstone.sources.store import version_path
 from fieldstone.sources.tables import Tables
 
 MONEY = "decimal(38,2)"
@@ -37,40 +36,43 @@ def order_items_explore(t: Tables, user_details: DataFrame | None = None) -> Exp
         "order_items": View("order_items", t.order_items, ("id",)),
         "users": View("users", t.shop_users, ("id",)),
         "inventory_items": View("inventory_items", t.inventory_items, ("id",)),
-        "products": View("products", (t.products), ("id",)),
+        "products": View("products", t.products, ("id",)),
+        "order_lines": View("order_lines", t.order_items, ("id",)),
     }
     joins = [
         Join("users", ref("order_items", "user_id"), "id"),
         Join("inventory_items", ref("order_items", "inventory_item_id"), "id"),
         Join("products", ref("inventory_items", "product_id"), "id"),
+        # All items of the orders that an item belongs to.
+        Join("order_lines", ref("order_items", "order_id"), "order_id", "one_to_many"),
     ]
     if user_details is not None:
         views["user_details"] = View("user_details", user_details, ("order_id", "user_id"))
         # Declared many-to-one, but a user has many orders: check_joins reports it.
         joins.append(Join("user_details", ref("order_items", "user_id"), "user_id"))
+    column = lambda name, view, source: Dimension(name, F.col(ref(view, source)), (ref(view, source),))
+    source = ref("users", "traffic_source")
     dims = {
-        "category": Dimension("category", F.col(ref("products", "category")), ("products",)),
-        "department": Dimension("department", F.col(ref("products", "department")), ("products",)),
-        "distribution_center_id": Dimension("distribution_center_id",
-                                            F.col(ref("products", "distribution_center_id")), ("products",)),
-        "state": Dimension("state", F.col(ref("users", "state")), ("users",)),
-        "status": Dimension("status", F.col(ref("order_items", "status")), ()),
-        "is_search_user": Dimension("is_search_user", F.col(ref("users", "traffic_source")) == "Search", ("users",)),
+        "category": column("category", "products", "category"),
+        "department": column("department", "products", "department"),
+        "distribution_center_id": column("distribution_center_id", "products", "distribution_center_id"),
+        "state": column("state", "users", "state"),
+        "status": column("status", "order_items", "status"),
+        "is_search_user": Dimension("is_search_user", F.col(source) == "Search", (source,)),
     }
-    margin = _price() - F.col(ref("inventory_items", "cost"))
-    complete_search = ((F.col(ref("order_items", "status")) == "Complete")
-                       & (F.col(ref("users", "traffic_source")) == "Search"))
+    cost = ref("inventory_items", "cost")
+    margin = _price() - F.col(cost)
+    complete_search = (F.col(ref("order_items", "status")) == "Complete") & (F.col(source) == "Search")
     measures = {
         "item_count": Measure("item_count", "count", "order_items", cast="bigint"),
         "total_sale_price": Measure("total_sale_price", "sum", "order_items", _price(), cast=MONEY),
-        "total_gross_margin": Measure("total_gross_margin", "sum", "order_items", margin,
-                                      where_views=("inventory_items",), cast=MONEY),
-        "costed_items": Measure("costed_items", "count", "order_items", margin,
-                                where_views=("inventory_items",), cast="bigint"),
-        "sales_from_complete_search_users": Measure("sales_from_complete_search_users", "sum", "order_items",
-                                                    _price(), where=complete_search, where_views=("users",),
-                                                    cast=MONEY),
+        "total_gross_margin": Measure("total_gross_margin", "sum", "order_items", margin, columns=(cost,), cast=MONEY),
+        "costed_items": Measure("costed_items", "count", "order_items", margin, columns=(cost,), cast="bigint"),
+        "sales_from_complete_search_users": Measure("sales_from_complete_search_users", "sum", "order_items", _price(),
+                                                    where=complete_search, columns=(source,), cast=MONEY),
         "average_sale_price": Measure("average_sale_price", "avg", "order_items", _price()),
+        "user_count": Measure("user_count", "count", "users", cast="bigint"),
+        "order_line_count": Measure("order_line_count", "count", "order_lines", cast="bigint"),
     }
     if user_details is not None:
         measures["order_count"] = Measure("order_count", "count", "user_details", cast="bigint")
@@ -143,8 +145,8 @@ def user_details_of(order_items: DataFrame, shop_users: DataFrame) -> DataFrame:
 def user_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the ``user_details`` derived table; returns the stored rows."""
     t = Tables(spark, tables_dir)
-    path = store_path(spark, "tables", "user_details")
-    user_details_of(t.order_items, t.shop_users).write.mode("overwrite").parquet(path)
+    path = version_path(spark, "shop", "user_details")
+    user_details_of(t.order_items, t.shop_users).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -156,21 +158,14 @@ GROUP BY 1, 2
 """
 
 
-def fanout_join_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joins of the order-item explore declared many-to-one whose right side repeats a key."""
-    t = Tables(spark, tables_dir)
-    return order_items_explore(t, user_details_of(t.order_items, t.shop_users)).check_joins()
-
-
 def fanout_safe_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state: item, order and revenue totals that stay right across the user_details fan-out.
 
     The explore's join check runs first; joins it reports are logged and handled as fanning.
     """
     import logging
-    t = Tables(spark, tables_dir)
-    e = order_items_explore(t, user_details_of(t.order_items, t.shop_users))
-    for name in e.mark_fanning():
+    e = order_items_explore(Tables(spark, tables_dir), user_details(spark, tables_dir))
+    for name in e.mark_fanning(["users", "user_details"]):
         logging.getLogger(__name__).warning("join %s is declared many-to-one but repeats keys", name)
     return e.query(["state"], ["item_count", "total_sale_price", "order_count", "total_order_revenue"])
 
@@ -196,7 +191,7 @@ FROM items i FULL JOIN orders o ON i.state IS NOT DISTINCT FROM o.state
 def min_price_items(spark: SparkSession, tables_dir: str, min_sale_price: float = 200.00) -> DataFrame:
     """Explore with a row filter callers cannot remove: sale_price >= ``min_sale_price``."""
     e = order_items_explore(Tables(spark, tables_dir))
-    e.always_where = _price() >= F.lit(min_sale_price).cast("decimal(18,2)")
+    e.always_where = Condition(_price() >= F.lit(min_sale_price).cast("decimal(18,2)"), (ref("order_items", "sale_price"),))
     return e.query(["status"], ["item_count", "total_sale_price"])
 
 
@@ -249,7 +244,7 @@ def shipped_2018_items(spark: SparkSession, tables_dir: str, status: str | None
     e = order_items_explore(Tables(spark, tables_dir))
     shipped = F.col(ref("order_items", "shipped_at"))
     year = (shipped >= F.lit(dt.datetime(2018, 1, 1, tzinfo=UTC))) & (shipped < F.lit(dt.datetime(2019, 1, 1, tzinfo=UTC)))
-    e.default_filter = (year, ())
+    e.default_filter = Condition(year, (ref("order_items", "shipped_at"),))
     e.default_filter_unless = (ref("order_items", "status"), ref("order_items", "delivered_at"))
     filters: dict[str, object] = {}
     if status is not None:

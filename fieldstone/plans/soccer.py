@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstone.functions.common import safe_divide
+from fieldstone.functions.common import model_quality, safe_divide
 from fieldstone.functions.soccer import (has_tag, match_minute, player_name, position, shot_angle,
                                          shot_distance)
+from fieldstone.functions.sql_functions import register_functions
 from fieldstone.operators import models
 from fieldstone.session import checkpoint_dir
 from fieldstone.sources.tables import Tables
@@ -121,6 +122,35 @@ shots AS (
 SHOT_GEOMETRY_SQL = "WITH " + _SHOTS_SQL + "\nSELECT * FROM geometry"
 
 
+# The same geometry for every event, as an analyst writes it with the registered functions.
+EVENT_GEOMETRY_QUERY = """
+SELECT id, any_value(shot_distance(x, y)) AS shot_distance, any_value(shot_angle(x, y)) AS shot_angle,
+       any_value(match_minute(matchPeriod, eventSec)) AS match_minute
+FROM (SELECT id, matchPeriod, eventSec, try_element_at(positions, 1).x AS x, try_element_at(positions, 1).y AS y
+      FROM {events})
+WHERE shot_angle(x, y) IS NOT NULL
+GROUP BY id
+"""
+
+
+def event_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance, angle and match minute of every event, by SQL that calls the registered geometry functions."""
+    register_functions(spark)
+    return spark.sql(EVENT_GEOMETRY_QUERY, events=Tables(spark, tables_dir).match_events)
+
+
+EVENT_GEOMETRY_SQL = """
+WITH e AS (
+  SELECT id, matchPeriod, eventSec, (100 - positions[1].x) * 105 / 100 AS dx, (60 - positions[1].y) * 68 / 100 AS dy
+  FROM match_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1
+)
+SELECT id, sqrt(dx * dx + dy * dy) AS shot_distance, degrees(atan2(7.32 * dx, dx * dx + dy * dy - 7.32 * 7.32 / 4)) AS shot_angle,
+       CAST(CASE matchPeriod WHEN '1H' THEN 0 WHEN '2H' THEN 45 WHEN 'E1' THEN 90 WHEN 'E2' THEN 105 ELSE 120 END
+            + ceil(eventSec / 60) AS BIGINT) AS match_minute
+FROM e WHERE dx IS NOT NULL AND dy IS NOT NULL AND NOT (dx = 0 AND dx * dx + dy * dy = 7.32 * 7.32 / 4)
+"""
+
+
 def shot_distance_profile_of(events: DataFrame, max_distance: float = 50.0) -> DataFrame:
     """Shots, goals and goal fraction per whole-number distance; the limit applies before rounding."""
     geo = shot_geometry_of(events).select("is_goal", "shot_distance")
@@ -206,6 +236,27 @@ def _goal_model(spark: SparkSession, tables_dir: str):
     return models.load_model(spark, GOAL_MODEL, {"tables": tables_dir}) or _train_goal_model(spark, tables_dir)[0]
 
 
+def goal_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout AUC of the goal model and its quality band, on World Cup shots, penalties included.
+
+    Shot types that the model has not seen count as plain shots. Without goals or without misses the AUC is NULL.
+    """
+    checkpoint_dir(spark)
+    t = Tables(spark, tables_dir)
+    model = _goal_model(spark, tables_dir)
+    shots = _with_competition(shot_geometry_of(t.match_events), t.matches, t.competitions, {"_competition_name": "name"})
+    shots = shots.where((F.col("_competition_name") == WORLD_CUP) & F.col("shot_angle").isNotNull())
+    seen = models.seen_values(model, "shot_type")
+    known = F.col("shot_type").isin([s for s in seen if s is not None])
+    known = F.coalesce(known, F.lit(None in seen))
+    scored = (models.log_odds(model, shots.withColumn("shot_type", F.when(known, F.col("shot_type")).otherwise("Shot")))
+              .select(models.LOG_ODDS, "is_goal").checkpoint(eager=True))
+    outcomes = scored.select("is_goal").distinct().count()
+    auc = models.roc_auc(scored, models.LOG_ODDS, "is_goal") if outcomes == 2 else None
+    return (spark.range(1).select(F.lit(auc).cast("double").alias("roc_auc"))
+            .withColumn("model_quality", model_quality("roc_auc")))
+
+
 def unlikely_goals_of(model, events: DataFrame, matches: DataFrame, competitions: DataFrame,
                       players: DataFrame, teams: DataFrame) -> DataFrame:
     """World Cup goals other than penalties, scored by the goal model, least likely first."""

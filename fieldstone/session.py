@@ -88,15 +88,6 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), *parts])
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[tuple[int, str]] = set()
 
 

@@ -12,8 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-CELL_SCHEMA = "array<struct<family:string, qualifier:string, ts:bigint, value:string>>"
+from fieldstone.functions.strict_json import StrictJson
+
+CELL = "family string, qualifier string, ts bigint, value string"
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
@@ -25,7 +28,9 @@ def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
 
 def decode_json_cells(value: Column) -> Column:
     """Default decoder: the value is a UTF-8 JSON array of cells; NULL when it is not."""
-    return F.from_json(F.decode(value, "UTF-8"), CELL_SCHEMA)
+    reader = StrictJson(T.ArrayType(T.StructType.fromDDL(CELL)))
+    raw = reader.parse(F.decode(value, "UTF-8"))
+    return F.when(reader.fits(raw), reader.value(raw))
 
 
 def cells_of(records: DataFrame, decode=decode_json_cells) -> tuple[DataFrame, DataFrame]:

@@ -1,10 +1,9 @@
 """Bulk loaders: line-delimited JSON and CSV into stored tables, with rejected lines kept apart.
 
-JSON is read with a declared schema, never an inferred one, in PERMISSIVE mode: a line that is
-not a JSON object, or holds a value that does not fit its declared type, lands in the reject
-set with its file name instead of failing the load. The parsed lines are checkpointed once, so
-splitting them into stored rows and rejects does not read the source twice, and a lost
-executor does not re-read it either.
+JSON is read with a declared schema, never an inferred one. A line that is not one JSON object, or
+holds a value that does not fit its declared type, lands in the reject set with its file name instead
+of failing the load. Stored rows and rejects are two partitions of one Parquet copy, so the source is
+parsed once.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldstone.session import checkpoint_dir
-from fieldstone.sources.store import replace_table, version_path
+from fieldstone.functions.strict_json import StrictJson
+from fieldstone.sources.store import quote, register, replace_table, version_path
 
 CORRUPT = "_corrupt_record"
 
@@ -31,35 +30,26 @@ class LoadResult:
     rows_rejected: int
 
 
-def _schema(schema: str | T.StructType) -> T.StructType:
-    return schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Parse line-delimited JSON with ``schema``; bad lines keep their text in ``_corrupt_record``."""
-    s = _schema(schema)
-    with_corrupt = T.StructType([*s.fields, T.StructField(CORRUPT, T.StringType(), True)])
-    return (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT).json(path)
-            .withColumn("_file", F.input_file_name()))
-
-
 def load_json(spark: SparkSession, path: str, table: str, schema: str | T.StructType, space: str = "default") -> LoadResult:
     """Load line-delimited JSON at ``path`` into table ``table`` with the declared ``schema``.
 
-    Fails when the source cannot be read. Repeated lines are all kept.
+    Field names match in any case, omitted fields are NULL and blank lines are skipped. Fails when the
+    source cannot be read. Repeated lines are all kept.
     """
-    checkpoint_dir(spark)
-    s = _schema(schema)
-    parsed = read_json_lines(spark, path, s).checkpoint(eager=True)
-    good = parsed.where(F.col(CORRUPT).isNull()).select(*[F.col(f"`{f.name}`") for f in s.fields])
-    rows = replace_table(spark, good, table, space)
-    bad = parsed.where(F.col(CORRUPT).isNotNull()).select(
-        F.col("_file").alias("file"), F.col(CORRUPT).alias("line"),
-        F.lit("not a JSON object of the declared types").alias("reason"))
-    reject_path = version_path(spark, space + "_rejects", table)
-    bad.write.mode("errorifexists").parquet(reject_path)
-    rejects = spark.read.parquet(reject_path)
+    schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    reader = StrictJson(schema)
+    lines = (spark.read.text(path).where(F.col("value").rlike(r"\S"))
+             .select("value", F.input_file_name().alias("_file"), reader.parse(F.col("value")).alias("_raw")))
+    fits, value = reader.fits(F.col("_raw")), reader.value(F.col("_raw"))
+    parsed = lines.select((~fits).alias("_rejected"), F.when(fits, value).alias("_row"),
+                          F.when(~fits, F.struct(F.col("_file").alias("file"), F.col("value").alias("line"))).alias("_reject"))
+    stored = version_path(spark, space, table)
+    (parsed.select("_rejected", *[F.col("_row")[f.name].alias(f.name) for f in schema.fields], "_reject")
+     .write.mode("errorifexists").partitionBy("_rejected").parquet(stored))
+    register(spark, table, f"{stored}/_rejected=false", ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields))
+    rows = spark.table(quote(table))
+    rejects = (spark.read.schema("_reject struct<file:string,line:string>, _rejected boolean").parquet(stored).where("_rejected")
+               .select("_reject.file", "_reject.line", F.lit("not a JSON object of the declared types").alias("reason")))
     written, rejected = rows.count(), rejects.count()
     return LoadResult(table, rows, rejects, written + rejected, written, rejected)
 
@@ -71,9 +61,9 @@ def load_report(results: list[LoadResult]) -> DataFrame:
                                  "table string, rows_read bigint, rows_written bigint, rows_rejected bigint")
 
 
-def infer_csv_schema(spark: SparkSession, path: str, header: bool = True) -> T.StructType:
+def infer_csv_schema(spark: SparkSession, path: str, header: bool = True, line_breaks: bool = False) -> T.StructType:
     """Infer CSV column types: whole numbers become bigint, numbers with a fraction double, all else string."""
-    inferred = (spark.read.option("header", header).option("inferSchema", True).option("multiLine", True)
+    inferred = (spark.read.option("header", header).option("inferSchema", True).option("multiLine", line_breaks)
                 .option("escape", '"').option("mode", "PERMISSIVE").csv(path).schema)
     fields = []
     for f in inferred.fields:
@@ -89,13 +79,18 @@ def infer_csv_schema(spark: SparkSession, path: str, header: bool = True) -> T.S
     return T.StructType(fields)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """RFC 4180 CSV: quoted fields may hold commas, doubled quotes and line breaks; empty is NULL."""
-    return (spark.read.schema(schema).option("header", header).option("multiLine", True).option("escape", '"')
-            .option("mode", "PERMISSIVE").csv(path))
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, header: bool = True, line_breaks: bool = False) -> DataFrame:
+    """RFC 4180 CSV: quoted fields may hold commas and doubled quotes; an empty field is NULL.
+
+    With ``line_breaks`` quoted fields may also hold line breaks; each file is then read by one task.
+    A column ``_corrupt_record`` in ``schema`` gets the text of rows with too many or too few fields.
+    """
+    return (spark.read.schema(schema).option("header", header).option("multiLine", line_breaks).option("escape", '"')
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path))
 
 
-def load_csv(spark: SparkSession, path: str, table: str, header: bool = True, space: str = "default") -> DataFrame:
+def load_csv(spark: SparkSession, path: str, table: str, header: bool = True, space: str = "default",
+             line_breaks: bool = False) -> DataFrame:
     """Load a CSV file with a header row into ``table``, inferring column types; returns stored rows."""
-    schema = infer_csv_schema(spark, path, header)
-    return replace_table(spark, read_csv(spark, path, schema, header), table, space)
+    schema = infer_csv_schema(spark, path, header, line_breaks)
+    return replace_table(spark, read_csv(spark, path, schema, header, line_breaks), table, space)

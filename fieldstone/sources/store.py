@@ -41,7 +41,3 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, space: str = "d
     df.write.mode("errorifexists").parquet(path)
     register(spark, name, path)
     return spark.table(quote(name))
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)

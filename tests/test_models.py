@@ -43,3 +43,19 @@ def test_language_is_told_by_the_whole_text(spark):
     df = spark.createDataFrame(rows, "text string, lang string")
     scored = enrichment.detect_language_of(enrichment.fit_language_model(df), df)
     assert all(r.lang == r.predicted_lang for r in scored.collect())
+
+
+def test_prediction_lists_the_positive_class_first(spark):
+    rows = spark.createDataFrame([(float(i), i % 3 == 0, "x" if i % 2 else None) for i in range(30)], "v double, y boolean, kind string")
+    model = models.train_logistic(rows, "y", ["v"], ["kind"])
+    assert models.seen_values(model, "kind") == ["x", None]
+    for r in models.predict(model, rows, "y", threshold=0.3).collect():
+        assert [p.label for p in r.predicted_y_probs] == [1, 0]
+        assert r.predicted_y_probs[0].prob == r.predicted_y_prob and abs(sum(p.prob for p in r.predicted_y_probs) - 1) < 1e-12
+        assert r.predicted_y == int(r.predicted_y_prob > 0.3)
+
+
+def test_a_fit_that_has_not_converged_fails(spark):
+    rows = spark.createDataFrame([(float(i), i % 3 == 0) for i in range(30)], "v double, y boolean")
+    with pytest.raises(RuntimeError, match="converged"):
+        models.train_logistic(rows, "y", ["v"], max_iter=1)

@@ -64,7 +64,7 @@ def test_fanout_join_keeps_base_measures(spark):
                 {"items": View("items", items, ("id",)), "users": View("users", users, ("id",)),
                  "orders": View("orders", orders, ("order_id",))},
                 [Join("users", "items__user_id", "id"), Join("orders", "items__user_id", "user_id")],
-                {"state": Dimension("state", F.col("users__state"), ("users",))},
+                {"state": Dimension("state", F.col("users__state"), ("users__state",))},
                 {"n": Measure("n", "count", "items"), "sales": Measure("sales", "sum", "items", F.col("items__price")),
                  "orders": Measure("orders", "count", "orders"),
                  "revenue": Measure("revenue", "sum", "orders", F.col("orders__revenue"))})
@@ -74,6 +74,28 @@ def test_fanout_join_keeps_base_measures(spark):
     assert got == [("", 1, 7.0, 1, 4.0), ("CA", 2, 10.0, 2, 3.0)]
 
 
+def test_measures_of_joined_views_count_their_rows_once(spark):
+    items = spark.createDataFrame([(1, 10, 5.0), (2, 10, 5.0), (3, 20, 7.0), (4, 99, 1.0)], "id long, user_id long, price double")
+    users = spark.createDataFrame([(10, "CA", 30), (20, "CA", 40)], "id long, state string, age int")
+    orders = spark.createDataFrame([(100, 10, "web", 1.0), (101, 10, "shop", 2.0), (102, 20, "web", 4.0)],
+                                   "order_id long, user_id long, channel string, revenue double")
+    e = Explore(View("items", items, ("id",)),
+                {"items": View("items", items, ("id",)), "users": View("users", users, ("id",)),
+                 "orders": View("orders", orders, ("order_id",))},
+                [Join("users", "items__user_id", "id"), Join("orders", "items__user_id", "user_id", "one_to_many")],
+                {"state": Dimension("state", F.col("users__state"), ("users__state",)),
+                 "channel": Dimension("channel", F.col("orders__channel"), ("orders__channel",))},
+                {"n": Measure("n", "count", "items"), "users": Measure("users", "count", "users"),
+                 "age": Measure("age", "sum", "users", F.col("users__age")),
+                 "revenue": Measure("revenue", "sum", "orders", F.col("orders__revenue"))})
+    per_state = {r.state: (r.n, r.users, r.age) for r in e.query(["state"], ["n", "users", "age"]).collect()}
+    assert per_state == {"CA": (3, 2, 70), None: (1, 0, None)}
+    web = e.query(["state"], ["n", "users", "revenue"], {"orders__channel": "web"}).collect()
+    assert [tuple(r) for r in web] == [("CA", 3, 2, 5.0)]
+    per_channel = {r.channel: (r.n, r.revenue) for r in e.query(["channel"], ["n", "revenue"], {"users__age": 30}).collect()}
+    assert per_channel == {"web": (2, 1.0), "shop": (2, 2.0)}
+
+
 def test_roc_auc_counts_ties_half(spark):
     df = spark.createDataFrame([(0.1, 0), (0.4, 1), (0.4, 0), (0.8, 1)], "s double, y int")
     # pairs (pos, neg): (0.4,0.1)=1, (0.4,0.4)=0.5, (0.8,0.1)=1, (0.8,0.4)=1 -> 3.5 / 4
