@@ -45,6 +45,14 @@ def test_language_is_told_by_the_whole_text(spark):
     assert all(r.lang == r.predicted_lang for r in scored.collect())
 
 
+def test_every_document_gets_a_language(spark, sf_small, odd_dir):
+    for tables in (sf_small, odd_dir):
+        documents = spark.read.parquet(f"{tables}/documents.parquet")
+        found = enrichment.detect_language(spark, tables).collect()
+        assert sorted(str(r.doc_id) for r in found) == sorted(str(r.doc_id) for r in documents.select("doc_id").collect())
+        assert all(r.predicted_lang for r in found) and {r.held_out for r in found} == {True, False}
+
+
 def test_prediction_lists_the_positive_class_first(spark):
     rows = spark.createDataFrame([(float(i), i % 3 == 0, "x" if i % 2 else None) for i in range(30)], "v double, y boolean, kind string")
     model = models.train_logistic(rows, "y", ["v"], ["kind"])
