@@ -11,11 +11,14 @@ from fieldstone.llm.exact import drop_exact_duplicates
 from fieldstone.llm.minhash import drop_near_duplicates
 from fieldstone.llm.packing import pack_documents
 from fieldstone.llm.repeats import drop_repeats
-from fieldstone.llm.shared import saved
+from fieldstone.llm.shared import saved, with_row_ids
 from fieldstone.llm.tokens import tokenizer_path
 from fieldstone.llm.toxicity import drop_toxic
 from fieldstone.sources.tables import read_table
 
+#: Rows with one doc_id can hold different texts, so the stages that compare texts tell rows apart by this column.
+ROW = "_row"
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model learnt from ``labels`` does not take for toxic."""
@@ -29,12 +32,12 @@ def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group linked by similar five-word shingles."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(with_row_ids(docs, ROW), ROW).drop(ROW)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of 100 bytes or more that an earlier place holds."""
-    return drop_repeats(docs)
+    return drop_repeats(with_row_ids(docs, ROW), ROW).drop(ROW)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

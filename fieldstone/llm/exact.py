@@ -24,6 +24,11 @@ BUCKET_ENTRIES = 100_000
 MAX_DEPTH = 20
 
 
+def _normalised(text: Column) -> Column:
+    """The text with one space for each run of white space; empty for null."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+
+
 def _prefix(key: Column, depth: int | Column) -> Column:
     """The leading ``depth`` bits of a 64-bit key."""
     return F.lit(0).cast("long") if isinstance(depth, int) and not depth else F.call_function(
@@ -68,8 +73,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the smallest; in a group without any id, all rows are kept. An empty table gives an empty result;
     other columns are not read.
     """
-    text = F.regexp_replace(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), text.alias("text"))
+    docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), _normalised(F.col(f"`{text_col}`")).alias("text"))
     index = text_index(docs, capacity).select("key", "text_sha256", "keep_id", "group_size")
     keyed = docs.select("id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
     return (keyed.join(index, ["key", "text_sha256"])
@@ -79,14 +83,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row, with all columns, for each group of equal texts in ``docs``.
 
-    Rows without an id go only where an equal text has one.
+    It is one with the group's smallest id; a row without an id stays only where no equal text has one.
     """
-    found = saved(exact_duplicates(docs, id_col, text_col), "duplicates")
-    gone = found.where("not kept and id is not null").select(F.col("id").alias("_id")).distinct()
-    repeated = found.where("kept and id is not null").groupBy(F.col("id").alias("_id")).count().where("count > 1").select("_id")
-    own = F.col(f"`{id_col}`").cast("long") == F.col("_id")
-    left = docs.join(gone, own, "left_anti")
-    return left.join(repeated, own, "left_anti").unionByName(left.join(repeated, own, "left_semi").dropDuplicates([id_col]))
+    own, text = F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    first = F.min_by(row, F.struct(own.isNull(), own, F.xxhash64(text)))
+    return docs.groupBy(F.sha2(_normalised(text), 256).alias("_text")).agg(first.alias("row")).select("row.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

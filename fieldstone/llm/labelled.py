@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldstone.llm.shared import map_batches
 from fieldstone.llm.texthash import text_bytes
@@ -30,13 +31,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     return data, offsets, rows["_label"].to_numpy().astype(np.int64)
 
 
-def score_texts(docs: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray], id_col: str, text_col: str) -> DataFrame:
-    """``id, score`` for every row of ``docs``; ``score`` gets the bytes and offsets of a batch of texts."""
+def score_texts(docs: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray], id_col: str, text_col: str,
+                carry: Sequence[str] = ()) -> DataFrame:
+    """``id, score`` for every row of ``docs``; ``score`` gets the bytes and offsets of a batch of texts.
+
+    The columns named in ``carry`` come along in one more column, ``row``.
+    """
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score(*text_bytes(batch.column(1))), pa.float64())], ["id", "score"])
+        scores = pa.array(score(*text_bytes(batch.column(1))), pa.float64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), scores, *batch.columns[2:]], ["id", "score", *batch.schema.names[2:]])
 
-    docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    return map_batches(docs, convert, "id long, score double")
+    row = [F.struct(*(F.col(f"`{c}`") for c in carry)).alias("row")] if carry else []
+    docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"), *row)
+    return map_batches(docs, convert, StructType([*StructType.fromDDL("id long, score double"), *docs.schema.fields[2:]]))
 
 
 def fold(id_col: str, folds: int) -> Column:

@@ -25,6 +25,18 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(docs: DataFrame, name: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a column ``name`` that tells all rows apart and orders them by id, rows without an id last.
+
+    Where every row has an id of its own, that is the id.
+    """
+    own = F.col(f"`{id_col}`").cast("long")
+    if not docs.groupBy(own.alias("id")).count().where("id is null or count > 1").limit(1).count():
+        return docs.withColumn(name, own)
+    ordered = docs.sort(own.asc_nulls_last(), F.xxhash64(F.col(f"`{text_col}`")))
+    return saved(ordered.withColumn(name, F.monotonically_increasing_id()), "row-ids")
+
+
 def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Apply ``convert`` to every Arrow batch of ``df`` in the executors' Python workers."""
     ship_package(df.sparkSession, fieldstone)

@@ -8,7 +8,7 @@ short list of weights that travels with the scoring function.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -89,23 +89,24 @@ class FtrlModel:
         return np.exp(-np.logaddexp(0, -total))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE,
+                    carry: Sequence[str] = ()) -> DataFrame:
     """``id, held_out, score, predicted`` for every row of ``docs``; a score is the probability of toxic text.
 
     Learns from at most ``sample`` rows of ``labels (doc_id, toxic)`` outside the held-out quarter of
     ids. Null and empty texts get the score of no evidence. Without labels every score is 0. Rows are
-    scored one by one, so repeated rows and null ids change nothing; other columns are not read.
+    scored one by one, so repeated rows and null ids change nothing; other columns are not read, but those named in ``carry`` come along in ``row``.
     """
     usable = fold("doc_id", 4) != 2
     model = FtrlModel.fit(*labelled_sample(docs.withColumnRenamed(id_col, "doc_id"), labels, "toxic", usable, sample, text_col=text_col))
-    scored = score_texts(docs, model.score, id_col, text_col)
-    return scored.select("id", (fold("id", 4) == 2).alias("held_out"), "score", (F.col("score") >= REJECT).cast("int").alias("predicted"))
+    scored = score_texts(docs, model.score, id_col, text_col, carry)
+    return scored.select("id", (fold("id", 4) == 2).alias("held_out"), "score", (F.col("score") >= REJECT).cast("int").alias("predicted"),
+                         *scored.columns[2:])
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, that are not predicted to be toxic."""
-    gone = toxicity_scores(docs, labels, id_col, text_col).where("predicted = 1").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(f"`{id_col}`") == F.col("_gone"), "left_anti")
+    return toxicity_scores(docs, labels, id_col, text_col, carry=docs.columns).where("predicted = 0").select("row.*")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

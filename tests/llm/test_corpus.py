@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldstone.llm import exact, minhash, packing, quality, repeats, sentencepieces, tokenfiles, topk, toxicity, warc
 from fieldstone.llm.charmap import CharMap
 from fieldstone.llm.runindex import RunLengthIndex
@@ -240,6 +241,28 @@ def test_odd_rows(spark, docs, odd_dir, name):
     assert OPERATORS[name](rows).count() > 0
 
 
+def test_stages_decide_by_row(spark):
+    """Texts without a copy stay, whatever their id, and copies go also without an id."""
+    a, b, c, d, e = (passage(k, 80) for k in range(300, 305))
+    rows = [(1, a), (5, a), (5, b), (5, c), (None, c), (None, d), (None, d), (7, near_copy(b, 1)), (5, near_copy(a, 2)), (None, e)]
+    left = spark.createDataFrame([(i, t, 7, "x") for i, t in rows], SCHEMA)
+    left = corpus_pipeline.exact_copies(spark, left, "")
+    found = sorted((r.doc_id or 0, r.text) for r in left.collect())
+    assert found == sorted([(1, a), (5, b), (5, c), (0, d), (7, near_copy(b, 1)), (5, near_copy(a, 2)), (0, e)])
+    for stage in (corpus_pipeline.near_copies, corpus_pipeline.repeated_text):
+        left = stage(spark, left, "")
+        assert left.columns == ["doc_id", "text", "id", "row"]
+        assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(1, a), (5, b), (5, c), (0, d), (0, e)])
+
+
+def test_toxic_rows_go_without_an_id(spark):
+    # Made-up texts: "bad" stands for toxic words.
+    rows = [(k, f"{'bad' if k % 2 else 'good'} word{k}") for k in range(400)] + [(None, "bad word"), (None, "good word"), (1, "good word")]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(2, 400)], "doc_id long, toxic int")
+    left = toxicity.drop_toxic(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in left) == sorted((i or -1, t) for i, t in rows if t.startswith("good"))
+
+
 def test_scores_of_odd_tables(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for scores in (toxicity.toxicity_scores, quality.quality_scores):
