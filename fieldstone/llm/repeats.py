@@ -176,7 +176,9 @@ def _index_pieces(length: int):
     def compare(table: pa.Table) -> pa.Table:
         known = table.filter(pa.compute.is_null(table["piece"]))
         settled = _ranges(known["id"], known["start"], np.ones(len(known), np.int32))
-        table = table.filter(pa.compute.is_valid(table["piece"])).sort_by([("id", "ascending"), ("start", "ascending")])
+        # Repeated rows of one document send the same pieces, which are no repeats of each other.
+        table = table.filter(pa.compute.is_valid(table["piece"])).group_by(["id", "start", "piece"]).aggregate([])
+        table = table.sort_by([("id", "ascending"), ("start", "ascending")])
         ids, starts = table["id"].to_numpy(), table["start"].to_numpy()
         data, offsets = text_bytes(table["piece"])
         if len(data) < length:

@@ -100,6 +100,15 @@ def test_repeated_passages(docs, texts, crowded, monkeypatch):
     assert got == without_repeats(texts, 100)
 
 
+@pytest.mark.parametrize("crowded", [20_000, 1])
+def test_repeated_rows_are_no_source_of_repeats(spark, crowded, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    texts = [(k, passage(400 + k, 30) + " " + passage(7, 40) + " " + passage(500 + k, 30)) for k in range(4)]
+    rows = spark.createDataFrame([(i, t, 7, "x") for i, t in texts * 3], SCHEMA).repartition(5)
+    found = [(r.id, (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept))) for r in repeats.repeated_passages(rows).collect()]
+    assert sorted(found) == sorted([*without_repeats(texts, 100).items()] * 3)
+
+
 def test_run_length_index():
     r = random.Random(5)
     for _ in range(40):
