@@ -9,7 +9,8 @@ below the measured one, or one declared many-to-one whose right side repeats its
 sums, so it never meets whole rows of the other side: a fanning view that only supplies dimensions
 or filters is first cut to its distinct (join key, used columns), and when the fanning view itself
 is measured, everything else is cut to distinct (join key, used columns) before the join. Measured
-rows are then reduced to one per (dimensions, primary key). Each view's aggregate meets the others
+rows are then reduced to one per (dimensions, primary key). Where a fanning view supplies nothing but
+the measured values, it is summed per join key first, and those totals are what the join repeats. Each view's aggregate meets the others
 on the dimensions with a null-safe full join. No step emits all pairs of a key's rows, so a hot key
 costs its distinct dimension values, not a product of its row counts.
 
@@ -72,7 +73,7 @@ class Condition:
 @dataclass
 class Measure:
     name: str
-    agg: str                        # sum, count, avg, min, max
+    agg: str                        # sum, count, count_distinct, avg, min, max
     view: str                       # the view whose rows the measure counts
     expr: Column | None = None      # value; None for a row count
     where: Column | None = None     # filtered measure: applies to this measure only
@@ -223,6 +224,8 @@ class Explore:
         before = [c for c in conditions if view not in _views_used([c])]
         carried = sorted(c for c in used if _view_of(c) != view)
         others = self._rows(sorted(needed - {view}), {v: cols for v, cols in reduce_to.items() if v != view})
+        if len(before) == len(conditions) and view not in _views_used(dims) and all(m.agg in _COMBINED and not m.columns for m in ms):
+            return _aggregate_totals(_where(others, before), self.views[view].prefixed(), join.left_key, ref(view, join.right_key), dims, ms)
         reached = _where(others, before).select(F.col(join.left_key).alias("_join_key"), *carried).distinct()
         rows = self.views[view].prefixed()
         joined = reached.join(rows, reached["_join_key"] == rows[ref(view, join.right_key)])
@@ -261,6 +264,8 @@ def _agg_expr(m: Measure, value: Column) -> Column:
         out = F.count(value)
     elif m.agg == "sum":
         out = F.sum(value)
+    elif m.agg == "count_distinct":
+        out = F.count_distinct(value)
     elif m.agg == "avg":
         out = F.avg(value)
     elif m.agg == "min":
@@ -281,3 +286,18 @@ def _aggregate(df: DataFrame, dims: Sequence[Dimension], ms: Sequence[Measure],
     found = F.greatest(*[F.col(k).isNotNull() for k in key], F.lit(False))
     values = df.select(*dim_cols, *key, *[F.when(found, _measure_value(m)).alias(f"_v_{m.name}") for m in ms])
     return values.dropDuplicates([*names, *key]).groupBy(*names).agg(*[_agg_expr(m, F.col(f"_v_{m.name}")) for m in ms])
+
+
+#: How the values of an aggregate per join key combine to that of all keys.
+_COMBINED = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+
+
+def _aggregate_totals(others: DataFrame, rows: DataFrame, left_key: str, right_key: str, dims: Sequence[Dimension],
+                      ms: Sequence[Measure]) -> DataFrame:
+    """The measures of ``rows`` per ``dims`` of ``others``; each join key's rows count once per combination."""
+    names = [d.name for d in dims]
+    reached = others.select(F.col(left_key).alias("_join_key"), *[d.expr.alias(d.name) for d in dims]).distinct()
+    totals = rows.groupBy(right_key).agg(*[_agg_expr(m, _measure_value(m)) for m in ms])
+    combined = [_COMBINED[m.agg](m.name) for m in ms]
+    return (reached.join(totals, reached["_join_key"] == totals[right_key]).groupBy(*names)
+            .agg(*[(c.cast(m.cast) if m.cast else c).alias(m.name) for c, m in zip(combined, ms, strict=True)]))

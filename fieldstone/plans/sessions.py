@@ -137,6 +137,47 @@ FROM firsts f JOIN label l USING (fullVisitorId)
 """
 
 
+# --------------------------------------------------------------------------------------------
+# Revenue of return visits
+
+def return_revenue_by_first_channel_of(sessions: DataFrame) -> DataFrame:
+    """Visitors, return buyers, and what return visits bought, per channel that first brought the visitor.
+
+    The first channel is that of the earliest visit with ``newVisits = 1`` (the smallest name, if tied); NULL without one.
+    Sessions are summed to one row per visitor, on each partition first, so a visitor with very many costs no more.
+    """
+    new = F.when(F.col("totals.newVisits") == 1, F.struct("visitStartTime", "channelGrouping"))
+    returning = lambda total: F.when(F.col("totals.newVisits").isNull(), F.col(total))
+    rows = distinct_rows(sessions, ["fullVisitorId", new.alias("first"), returning("totals.transactions").alias("transactions"),
+                                    returning("totals.transactionRevenue").alias("revenue")])
+    visitors = rows.groupBy("fullVisitorId").agg(F.min("first").getField("channelGrouping").alias("first_channel"), F.sum("transactions").alias("transactions"),
+                                                 F.sum("revenue").alias("revenue"), F.max(F.col("transactions") > 0).alias("bought"))
+    zero = F.lit(0)
+    return visitors.groupBy("first_channel").agg(
+        F.count("*").alias("visitors"), F.count_if("bought").alias("return_buyers"), F.coalesce(F.sum("transactions"), zero).alias("transactions"),
+        (F.coalesce(F.sum("revenue"), zero) / 1_000_000).alias("revenue"))
+
+
+def return_revenue_by_first_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return return_revenue_by_first_channel_of(Tables(spark, tables_dir).web_sessions)
+
+
+RETURN_REVENUE_BY_FIRST_CHANNEL_SQL = "WITH " + _LABEL_CTE + """, s AS (
+  SELECT DISTINCT * FROM web_sessions
+), firsts AS (
+  SELECT fullVisitorId, channelGrouping AS first_channel FROM s WHERE totals.newVisits = 1
+  QUALIFY row_number() OVER (PARTITION BY fullVisitorId ORDER BY visitStartTime, channelGrouping) = 1
+), later AS (
+  SELECT fullVisitorId, sum(totals.transactions) AS transactions, sum(totals.transactionRevenue) AS revenue
+  FROM s WHERE totals.newVisits IS NULL GROUP BY 1
+)
+SELECT first_channel, count(*) AS visitors, CAST(sum(will_buy_on_return_visit) AS BIGINT) AS return_buyers,
+       CAST(coalesce(sum(transactions), 0) AS BIGINT) AS transactions, coalesce(sum(revenue), 0) / 1000000 AS revenue
+FROM label LEFT JOIN firsts USING (fullVisitorId) LEFT JOIN later USING (fullVisitorId)
+GROUP BY 1
+"""
+
+
 # --------------------------------------------------------------------------------------------
 # Buyer models
 

@@ -72,7 +72,9 @@ def order_items_explore(t: Tables, user_details: DataFrame | None = None) -> Exp
                                                     where=complete_search, columns=(source,), cast=MONEY),
         "average_sale_price": Measure("average_sale_price", "avg", "order_items", _price()),
         "user_count": Measure("user_count", "count", "users", cast="bigint"),
+        "orders_placed": Measure("orders_placed", "count_distinct", "order_items", F.col(ref("order_items", "order_id"))),
         "order_line_count": Measure("order_line_count", "count", "order_lines", cast="bigint"),
+        "order_line_sales": Measure("order_line_sales", "sum", "order_lines", F.col(ref("order_lines", "sale_price")), cast=MONEY),
     }
     if user_details is not None:
         measures["order_count"] = Measure("order_count", "count", "user_details", cast="bigint")
@@ -188,6 +190,29 @@ FROM items i FULL JOIN orders o ON i.state IS NOT DISTINCT FROM o.state
 """
 
 
+def basket_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: its own items and sales, beside those of all orders that hold such an item."""
+    e = order_items_explore(Tables(spark, tables_dir))
+    sales = e.query(["category"], ["item_count", "total_sale_price", "orders_placed", "order_line_count", "order_line_sales"])
+    return sales.withColumnsRenamed({"total_sale_price": "item_sales", "orders_placed": "order_count",
+                                     "order_line_count": "basket_item_count", "order_line_sales": "basket_sales"})
+
+
+BASKET_SALES_BY_CATEGORY_SQL = """
+WITH items AS (
+  SELECT p.category, oi.order_id, oi.sale_price
+  FROM order_items oi LEFT JOIN inventory_items ii ON oi.inventory_item_id = ii.id LEFT JOIN products p ON ii.product_id = p.id
+), own AS (
+  SELECT category, count(*) AS item_count, CAST(sum(sale_price) AS DECIMAL(38,2)) AS item_sales, count(DISTINCT order_id) AS order_count
+  FROM items GROUP BY 1
+), basket AS (
+  SELECT c.category, count(*) AS basket_item_count, CAST(sum(oi.sale_price) AS DECIMAL(38,2)) AS basket_sales
+  FROM (SELECT DISTINCT category, order_id FROM items) c JOIN order_items oi USING (order_id) GROUP BY 1
+)
+SELECT own.*, basket_item_count, basket_sales FROM own JOIN basket ON own.category IS NOT DISTINCT FROM basket.category
+"""
+
+
 def min_price_items(spark: SparkSession, tables_dir: str, min_sale_price: float = 200.00) -> DataFrame:
     """Explore with a row filter callers cannot remove: sale_price >= ``min_sale_price``."""
     e = order_items_explore(Tables(spark, tables_dir))

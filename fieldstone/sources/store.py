@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +36,15 @@ def register(spark: SparkSession, name: str, path: str, ddl: str | None = None)
     spark.sql(f"CREATE TABLE {quote(name)} {columns}USING parquet LOCATION '{path}'")
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, space: str = "default") -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and return the stored rows."""
+def replace_table(spark: SparkSession, df: DataFrame, name: str, space: str = "default", order_by: Sequence[str] = (),
+                  row_group_bytes: int = 16 << 20) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and return the stored rows.
+
+    With ``order_by``, files and their row groups hold ranges of those columns, so that a filter on the
+    first of them skips all others by their statistics.
+    """
     path = version_path(spark, space, name)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.orderBy(*order_by).write.option("parquet.block.size", row_group_bytes) if order_by else df.write
+    writer.mode("errorifexists").parquet(path)
     register(spark, name, path)
     return spark.table(quote(name))
