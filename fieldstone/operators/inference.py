@@ -11,12 +11,14 @@ model). The job:
    reads them, so a retried task or a second action never calls the model again for stored results;
 4. joins the results back to every row on the digest, so payloads meet neither join nor checkpoint.
 
-NULL inputs get NULL output and NULL error without a call, and take no part in the join.
+NULL inputs get NULL output and NULL error without a call, and take no part in the join. A model that
+needs more than the input, such as a text's language, gets it from ``context`` columns; an input is then
+distinct together with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 import fieldstone
 from fieldstone.session import checkpoint_dir, ship_package
 
-ModelFactory = Callable[[], Callable[[object], object]]
+ModelFactory = Callable[[], Callable[..., object]]
 
 
 def _describe(exc: BaseException) -> str:
@@ -38,9 +40,9 @@ def _call_batches(make_model: ModelFactory):
         model = make_model()
         for batch in batches:
             outputs, errors = [], []
-            for value in batch["_input"]:
+            for value, context in zip(batch["_input"], batch["_context"]):
                 try:
-                    outputs.append(model(value))
+                    outputs.append(model(value, *context))
                     errors.append(None)
                 except Exception as exc:
                     outputs.append(None)
@@ -50,14 +52,19 @@ def _call_batches(make_model: ModelFactory):
 
 
 def enrich(df: DataFrame, make_model: ModelFactory, input_col: str | Column, output_type: str = "string",
-           output: str = "output", error: str = "error") -> DataFrame:
-    """``df`` plus ``output`` and ``error`` from the model applied to ``input_col``, a text or binary value."""
+           output: str = "output", error: str = "error", context: Sequence[Column] = ()) -> DataFrame:
+    """``df`` plus ``output`` and ``error`` from the model applied to ``input_col``, a text or binary value.
+
+    The model gets the text columns ``context`` as further arguments.
+    """
     checkpoint_dir(df.sparkSession)
     ship_package(df.sparkSession, fieldstone)
     ship_package(df.sparkSession, make_model.__module__)
     value = F.col(input_col) if isinstance(input_col, str) else input_col
-    digest = F.sha2(value.cast("binary"), 256).alias("_digest")
-    inputs = df.where(value.isNotNull()).select(digest, value.alias("_input")).dropDuplicates(["_digest"])
+    parts = [F.coalesce(F.sha2(c.cast("binary"), 256), F.lit("NULL")) for c in (value, *context)]
+    digest = (F.sha2(F.concat_ws(",", *parts), 256) if context else parts[0]).alias("_digest")
+    known = F.array(*context).cast("array<string>").alias("_context")
+    inputs = df.where(value.isNotNull()).select(digest, value.alias("_input"), known).dropDuplicates(["_digest"])
     results = (inputs.mapInPandas(_call_batches(make_model), f"_digest string, output {output_type}, error string")
                .checkpoint(eager=True).withColumnsRenamed({"output": output, "error": error}))
     called = df.where(value.isNotNull()).select("*", digest).join(results, "_digest", "left").drop("_digest")

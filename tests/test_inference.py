@@ -41,3 +41,27 @@ def test_translator_gets_the_source_language_if_given(spark):
     for source, mark in ((None, "?"), ("en", "en")):
         got = enrichment.translate_unless_target(rows, make, source=source).orderBy("original_text").collect()
         assert [r.translated_text for r in got] == ["a", f"{mark}>b", f"{mark}>c"]
+
+
+def test_unlabelled_documents_are_translated_from_their_detected_language(spark, scratch_dir):
+    """English and NULL texts are never sent, and each distinct text is sent once with its language."""
+    def make():
+        def translate(text, source):
+            open(os.path.join(scratch_dir, uuid.uuid4().hex), "w").close()
+            return f"[{source}>en] {text}"
+        return translate
+    english, german = "the cat that sat on the mat with the hat", "der Hund und die Katze sind nicht in der Schule"
+    rows = [(k, f"{text} {k}", lang) for k, (text, lang) in enumerate([(english, "en"), (german, "de")] * 6)]
+    rows += [(20, english, None), (21, german, None), (22, german, None), (23, None, None), (24, None, "de"), (25, "x", "EN")]
+    got = {r.doc_id: (r.source_lang, r.translated_text) for r in
+           enrichment.translate_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), make).collect()}
+    detected = {20: "en", 21: "de", 22: "de", 23: None}
+    want = {i: (lang or detected.get(i), text) for i, text, lang in rows}
+    assert got == {i: (lang, text if lang == "en" or text is None else f"[{lang}>en] {text}") for i, (lang, text) in want.items()}
+    assert len(os.listdir(scratch_dir)) == 8
+
+
+def test_documents_without_any_language_keep_none(spark):
+    rows = spark.createDataFrame([(1, "a", None), (2, None, None)], "doc_id long, text string, lang string")
+    got = enrichment.translate_documents(rows, lambda: lambda text, source: f"{source}:{text}").collect()
+    assert {tuple(r) for r in got} == {(1, None, "None:a"), (2, None, None)}

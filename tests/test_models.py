@@ -45,12 +45,14 @@ def test_language_is_told_by_the_whole_text(spark):
     assert all(r.lang == r.predicted_lang for r in scored.collect())
 
 
-def test_every_document_gets_a_language(spark, sf_small, odd_dir):
+def test_held_out_documents_get_their_language(spark, sf_small, odd_dir):
     for tables in (sf_small, odd_dir):
         documents = spark.read.parquet(f"{tables}/documents.parquet")
-        found = enrichment.detect_language(spark, tables).collect()
-        assert sorted(str(r.doc_id) for r in found) == sorted(str(r.doc_id) for r in documents.select("doc_id").collect())
-        assert all(r.predicted_lang for r in found) and {r.held_out for r in found} == {True, False}
+        found = enrichment.detect_language(spark, tables)
+        assert found.columns == ["doc_id", "lang", "predicted_lang"]
+        rows = found.collect()
+        assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in documents.where(enrichment.language_held_out()).collect())
+        assert sum(r.lang == r.predicted_lang for r in rows) >= 0.9 * sum(r.lang is not None for r in rows)
 
 
 def test_prediction_lists_the_positive_class_first(spark):
