@@ -6,14 +6,20 @@ rows the same way: numeric NULLs are filled with the training mean, each string
 an indicator of their own (values unseen in training have none, so they add no category term), and
 the label may be boolean or 0/1.
 
+Rows with equal features and label are counted once, with their number as weight. The iterations of a
+fit then read no more rows than there are different ones.
+
 A stored model is a version folder of its own whose description is written last. Readers take the
-newest complete version, so replacing a model never disturbs them, nor another writer.
+newest complete version, so replacing a model never disturbs them, nor another writer. Removing a model
+adds a version without one. A name that only one writer may take is claimed as a table of the catalog,
+which creates a table for one of them and refuses the others.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -29,6 +35,7 @@ from fieldstone.sources.store import quote, run_id
 
 LABEL = "_label"
 PROB = "_positive_prob"
+WEIGHT = "_weight"
 LOG_ODDS = "_log_odds"
 
 
@@ -48,7 +55,7 @@ def logistic_pipeline(numeric: Sequence[str], categorical: Sequence[str], *, max
         stages.append(OneHotEncoder(inputCol=f"_idx_{c}", outputCol=f"_ohe_{c}", dropLast=True))
         features.append(f"_ohe_{c}")
     stages.append(VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep"))
-    stages.append(LogisticRegression(featuresCol="_features", labelCol=LABEL, regParam=0.0,
+    stages.append(LogisticRegression(featuresCol="_features", labelCol=LABEL, weightCol=WEIGHT, regParam=0.0,
                                      elasticNetParam=0.0, fitIntercept=True, maxIter=max_iter, tol=tol,
                                      probabilityCol="_probability", rawPredictionCol="_raw",
                                      predictionCol="_prediction"))
@@ -61,18 +68,23 @@ def _with_label(df: DataFrame, label: str) -> DataFrame:
 
 def train_logistic(df: DataFrame, label: str, numeric: Sequence[str] = (), categorical: Sequence[str] = (),
                    **options) -> PipelineModel:
-    """Fit on ``df``; rows with a NULL label are left out. The input is cached while fitting.
+    """Fit on ``df``; rows with a NULL label are left out.
 
     Fails when the fit has not converged within its iterations.
     """
-    data = _with_label(df, label).persist()
+    stages = logistic_pipeline(numeric, categorical, **options).getStages()
+    columns = [*numeric, *categorical]
+    data = _with_label(df, label).select(*columns, LABEL)
+    # Missing numbers are filled with the mean of all rows, so that stage is fitted before equal rows are counted.
+    filled = [stages.pop(0).fit(data)] if numeric else []
+    rows = data.groupBy(*columns, LABEL).agg(F.count("*").cast("double").alias(WEIGHT)).persist()
     try:
-        pipeline = logistic_pipeline(numeric, categorical, **options)
-        model = pipeline.fit(data)
+        rest = Pipeline(stages=stages).fit(filled[0].transform(rows) if filled else rows)
     finally:
-        data.unpersist()
+        rows.unpersist()
+    model = PipelineModel([*filled, *rest.stages])
     fitted = model.stages[-1]
-    if fitted.hasSummary and fitted.summary.totalIterations >= pipeline.getStages()[-1].getMaxIter():
+    if fitted.hasSummary and fitted.summary.totalIterations >= stages[-1].getMaxIter():
         raise RuntimeError(f"the fit has not converged after {fitted.summary.totalIterations} iterations")
     return model
 
@@ -129,31 +141,69 @@ ABOUT = "name string, trained_on string, saved_at timestamp, path string"
 
 
 def _versions(spark: SparkSession, name: str) -> list:
-    """Descriptions of the complete versions of a stored model, newest first."""
+    """Descriptions of the complete versions of a stored model since it was last removed, newest first."""
     try:
         found = spark.read.schema(ABOUT).json(model_path(spark, name) + "/v=*/about")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
-    return found.orderBy(F.desc("saved_at"), F.desc("path")).collect()
+    versions = found.orderBy(F.desc("saved_at"), F.desc("path")).collect()
+    return list(itertools.takewhile(lambda version: version["path"] is not None, versions))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, name: str, trained_on: dict | None = None, replace: bool = True) -> str:
-    """Store ``model`` as the newest version of ``name``; ``trained_on`` records its input.
+def _describe(spark: SparkSession, name: str, version: str, model: str | None, trained_on: dict | None) -> None:
+    about = spark.range(1).select(F.lit(name).alias("name"), F.lit(json.dumps(trained_on or {}, sort_keys=True)).alias("trained_on"),
+                                  F.current_timestamp().alias("saved_at"), F.lit(model).cast("string").alias("path"))
+    about.coalesce(1).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(version + "/about")
 
-    With ``replace`` false, a model of that name must not exist yet.
-    """
-    if not replace and _versions(spark, name):
-        raise ValueError(f"model {name} exists")
+
+def save_model(spark: SparkSession, model: PipelineModel, name: str, trained_on: dict | None = None) -> str:
+    """Store ``model`` as the newest version of ``name``; ``trained_on`` records its input."""
     path = f"{model_path(spark, name)}/v={run_id()}"
     model.write().save(path + "/model")
-    about = spark.range(1).select(F.lit(name).alias("name"), F.lit(json.dumps(trained_on or {}, sort_keys=True)).alias("trained_on"),
-                                  F.current_timestamp().alias("saved_at"), F.lit(path + "/model").alias("path"))
-    about.coalesce(1).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path + "/about")
+    _describe(spark, name, path, path + "/model", trained_on)
     return path
 
 
+class ModelExistsError(ValueError):
+    """A model of that name is stored already, or another writer has just taken the name."""
+
+
+def _claim(name: str) -> str:
+    return quote(f"model_{name}")
+
+
+def create_model(spark: SparkSession, name: str, fit: Callable[[], PipelineModel], trained_on: dict | None = None) -> PipelineModel:
+    """Fit and store a model under a name that is free; of several writers at once, one succeeds.
+
+    If the name is taken, nothing is fitted or stored. The name stays taken until :func:`remove_model`,
+    also if the writer that took it was lost before its model was complete.
+    """
+    try:
+        if _versions(spark, name):
+            raise ModelExistsError(f"model {name} exists")
+        spark.sql(f"CREATE TABLE {_claim(name)} (name string) USING parquet LOCATION '{model_path(spark, name)}/claims/{run_id()}'")
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
+        raise ModelExistsError(f"model {name} exists") from error
+    try:
+        model = fit()
+        save_model(spark, model, name, trained_on)
+    except BaseException:
+        spark.sql(f"DROP TABLE {_claim(name)}")
+        raise
+    return model
+
+
+def remove_model(spark: SparkSession, name: str) -> None:
+    """Free the name of a stored model, if there is one. Its files stay for readers that still use them."""
+    if _versions(spark, name):
+        _describe(spark, name, f"{model_path(spark, name)}/v={run_id()}", None, None)
+    spark.sql(f"DROP TABLE IF EXISTS {_claim(name)}")
+
+
 def load_model(spark: SparkSession, name: str, trained_on: dict | None = None) -> PipelineModel | None:
     """The newest model stored under ``name``; None when absent or (if given) never trained on that input."""
     wanted = None if trained_on is None else json.dumps(trained_on, sort_keys=True)

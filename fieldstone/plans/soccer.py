@@ -20,6 +20,7 @@ from fieldstone.functions.soccer import (has_tag, match_minute, player_name, pos
 from fieldstone.functions.sql_functions import register_functions
 from fieldstone.operators import models
 from fieldstone.session import checkpoint_dir
+from fieldstone.sources.store import replace_table
 from fieldstone.sources.tables import Tables
 
 WORLD_CUP = "World Cup"
@@ -216,6 +217,19 @@ def fit_goal_model(training: DataFrame):
     return models.train_logistic(training, "is_goal", GOAL_FEATURES_NUMERIC, GOAL_FEATURES_CATEGORICAL)
 
 
+def _world_cup_shots(events: DataFrame, matches: DataFrame, competitions: DataFrame) -> DataFrame:
+    """The geometry of every shot of the World Cup, penalties included."""
+    shots = _with_competition(shot_geometry_of(events), matches, competitions, {"_competition_name": "name"})
+    return shots.where(F.col("_competition_name") == WORLD_CUP).drop("_competition_name")
+
+
+def _with_known_type(model, shots: DataFrame) -> DataFrame:
+    """``shots`` with the types that the model has not seen in training counted as plain shots."""
+    seen = models.seen_values(model, "shot_type")
+    known = F.coalesce(F.col("shot_type").isin([s for s in seen if s is not None]), F.lit(None in seen))
+    return shots.withColumn("shot_type", F.when(known, F.col("shot_type")).otherwise("Shot"))
+
+
 def _train_goal_model(spark: SparkSession, tables_dir: str):
     """The fitted and stored goal model, and its training rows, checkpointed so that they are extracted once."""
     checkpoint_dir(spark)
@@ -244,12 +258,8 @@ def goal_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     t = Tables(spark, tables_dir)
     model = _goal_model(spark, tables_dir)
-    shots = _with_competition(shot_geometry_of(t.match_events), t.matches, t.competitions, {"_competition_name": "name"})
-    shots = shots.where((F.col("_competition_name") == WORLD_CUP) & F.col("shot_angle").isNotNull())
-    seen = models.seen_values(model, "shot_type")
-    known = F.col("shot_type").isin([s for s in seen if s is not None])
-    known = F.coalesce(known, F.lit(None in seen))
-    scored = (models.log_odds(model, shots.withColumn("shot_type", F.when(known, F.col("shot_type")).otherwise("Shot")))
+    shots = _world_cup_shots(t.match_events, t.matches, t.competitions).where(F.col("shot_angle").isNotNull())
+    scored = (models.log_odds(model, _with_known_type(model, shots))
               .select(models.LOG_ODDS, "is_goal").checkpoint(eager=True))
     outcomes = scored.select("is_goal").distinct().count()
     auc = models.roc_auc(scored, models.LOG_ODDS, "is_goal") if outcomes == 2 else None
@@ -283,6 +293,59 @@ def unlikely_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
                              t.players, t.teams)
 
 
+def expected_goals_of(scored: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Shots, goals and expected goals per match and team, from shots with ``predicted_is_goal_prob``."""
+    per_team = scored.groupBy("matchId", "teamId").agg(F.count("*").alias("num_shots"), F.count_if("is_goal").alias("num_goals"),
+                                                       F.sum("predicted_is_goal_prob").alias("expected_goals"))
+    labels = matches.select(F.col("wyId").alias("matchId"), F.col("label").alias("match_label"))
+    names = teams.select(F.col("wyId").alias("teamId"), F.col("name").alias("team_name"))
+    return (per_team.join(labels, "matchId", "left").join(names, "teamId", "left")
+            .select("matchId", "teamId", "match_label", "team_name", "num_shots", "num_goals", "expected_goals"))
+
+
+def expected_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every World Cup shot, store the scores as ``scored_shots``, and compare goals with expected goals.
+
+    Missing distances and angles are replaced by the mean of the training rows.
+    """
+    checkpoint_dir(spark)
+    t = Tables(spark, tables_dir)
+    model = _goal_model(spark, tables_dir)
+    shots = _world_cup_shots(t.match_events, t.matches, t.competitions).withColumn("stored_type", F.col("shot_type"))
+    scored = models.predict(model, _with_known_type(model, shots), "is_goal")
+    stored = replace_table(spark, scored.drop("shot_type").withColumnRenamed("stored_type", "shot_type"), "scored_shots", "soccer")
+    return expected_goals_of(stored, t.matches, t.teams)
+
+
+SHOT_TYPE_MODEL = "shot_type_model"
+
+
+def create_model_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goal probability per shot type, by a model that is created under a free name and can't be created again.
+
+    A second request, for a model of World Cup shots under the same name, has to be refused.
+    """
+    t = Tables(spark, tables_dir)
+    checkpoint_dir(spark)
+    training = goal_training_set(spark, tables_dir).checkpoint(eager=True)
+    fit = lambda rows: lambda: models.train_logistic(rows, "is_goal", (), GOAL_FEATURES_CATEGORICAL)
+    models.remove_model(spark, SHOT_TYPE_MODEL)
+    models.create_model(spark, SHOT_TYPE_MODEL, fit(training), {"tables": tables_dir})
+    try:
+        models.create_model(spark, SHOT_TYPE_MODEL, fit(_world_cup_shots(t.match_events, t.matches, t.competitions)), {"tables": tables_dir})
+    except models.ModelExistsError:
+        stored = models.load_model(spark, SHOT_TYPE_MODEL)
+    else:
+        raise RuntimeError(f"a second model could be created as {SHOT_TYPE_MODEL}")
+    types = training.groupBy("shot_type").agg(F.count("*").alias("num_shots"))
+    return models.positive_probability(stored, types).withColumnRenamed(models.PROB, "p_goal")
+
+
+CREATE_MODEL_ONCE_SQL = "WITH training AS (" + GOAL_TRAINING_SET_SQL + """)
+SELECT shot_type, count(*) AS num_shots, avg(CAST(is_goal AS INT)) AS p_goal FROM training GROUP BY 1
+"""
+
+
 # --------------------------------------------------------------------------------------------
 # Team and minute summaries
 
