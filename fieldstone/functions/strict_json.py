@@ -76,6 +76,16 @@ def declared_names(text: Column, dtype: T.DataType) -> Column:
     return F.when(text.rlike(rf'(?<=[{{,\s])"(?!(?:{quoted})")(?i:{quoted})"\s*:'), fixed).otherwise(text)
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is a single JSON value with nothing behind it, where Spark's parsers stop at its end.
+
+    Behind a first value, only a comma or the end of the text fits into an array and an object alike,
+    and behind a comma, only a value fits the array and only a name the object.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return listed & F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+
+
 @dataclass
 class StrictJson:
     """``value`` of the declared type, and whether the text ``fits`` it; only fitting values count."""
@@ -88,8 +98,8 @@ class StrictJson:
         raw, text = _relaxed(self.dtype), declared_names(text, self.dtype)
         if isinstance(raw, T.StructType):
             raw = T.StructType([*raw.fields, T.StructField(self._BROKEN, T.StringType())])
-            return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.from_json(text, raw, {"columnNameOfCorruptRecord": self._BROKEN}))
-        return F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$"), F.from_json(text, raw))
+            return F.when(text.rlike(r"^\s*\{") & is_one_value(text), F.from_json(text, raw, {"columnNameOfCorruptRecord": self._BROKEN}))
+        return F.when(text.rlike(r"^\s*\[") & is_one_value(text), F.from_json(text, raw))
 
     def fits(self, raw: Column) -> Column:
         ok = raw.isNotNull()

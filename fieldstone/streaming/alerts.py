@@ -1,16 +1,15 @@
 """The traffic alert policy as a Structured Streaming job.
 
-Points arrive out of order and may be delivered twice. Per series (one state per instance,
-``applyInPandasWithState``), points are buffered until the watermark passes the end of their
-60 s bucket; then, in time order, their counter deltas (reset-aware) are summed into bucket
-rates, and each completed bucket steps the incident machine: a run of 5 breaching buckets opens
-an incident; a later non-breaching bucket closes it ('recovered'); 1800 s without a bucket
-closes it ('no_data'), driven by an event-time timeout when no data follows. The state holds
-only unfinished points and a few scalars per series.
-
-Each micro-batch's incident changes go through ``foreachBatch`` into two tables, the outbox and
-the closed incidents, each written with an anti join on its key, so a replayed batch after a
-restart adds nothing. Results equal the batch job's incidents.
+Points arrive out of order and may be delivered twice. Each instance keeps its unfinished points in
+a map from 60 s bucket to points, so a micro-batch touches only the buckets that it has points for. A
+timer at each bucket's end runs once the watermark has passed it: the bucket's counter deltas
+(reset-aware) give its rate, which steps the instance's incident. A run of 5 breaching buckets opens
+an incident; a later bucket that does not breach closes it ('recovered'); 1800 s without a bucket
+closes it ('no_data'), by a timer of its own.
+
+Each micro-batch's incident changes go to two tables, the notifications and the closed incidents, under
+the batch's number, so a batch that is replayed after a restart adds nothing. Results equal the batch
+job's incidents.
 """
 
 from __future__ import annotations
@@ -20,84 +19,89 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 import fieldstone
 from fieldstone.plans import monitoring
 from fieldstone.session import ship_package
+from fieldstone.sources.batches import append_batch
 
 POINT_SCHEMA = "ts timestamp, resource_type string, metric_type string, instance_id string, zone string, value bigint"
 EVENT_SCHEMA = ("instance_id string, event string, event_at timestamp, opened_at timestamp, "
                 "closed_at timestamp, close_reason string")
-STATE_SCHEMA = ("buf_ts array<bigint>, buf_val array<bigint>, last_val bigint, last_end bigint, "
-                "last_breach boolean, run_len int, open_at bigint")
+SERIES_STATE = "last_value bigint, last_end bigint, breached boolean, run_length int, opened_at bigint"
 MICROS = 1_000_000
-
-
-def _incident_machine(period_s: int, threshold: float, needed: int, auto_close_s: int):
-    period, auto_close = period_s * MICROS, auto_close_s * MICROS
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        instance = key[0]
-        if state.exists:
-            buf_ts, buf_val, last_val, last_end, last_breach, run_len, open_at = state.get
-            buf = dict(zip(buf_ts or [], buf_val or []))
-        else:
-            buf, last_val, last_end, last_breach, run_len, open_at = {}, None, None, False, 0, None
-        for pdf in batches:
-            for ts, v in zip(pdf["ts_us"], pdf["value"]):
-                buf[int(ts)] = int(v)
-        watermark = state.getCurrentWatermarkMs() * 1000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class IncidentProcessor(StatefulProcessor):
+    """Follows one instance: its unfinished buckets, and where its last finished one left the incident."""
+
+    def __init__(self, period_s: int, threshold: float, duration_s: int, auto_close_s: int):
+        self.period, self.auto_close, self.threshold = period_s * MICROS, auto_close_s * MICROS, threshold * period_s
+        self.needed = -(-duration_s // period_s)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buckets = handle.getMapState("buckets", "start bigint", "ts array<bigint>, value array<bigint>")
+        self.series = handle.getValueState("series", SERIES_STATE)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived: dict[int, dict[int, int]] = {}
+        for part in rows:
+            for ts, value in zip(part["ts_us"].tolist(), part["value"].tolist(), strict=True):
+                arrived.setdefault(ts // self.period * self.period, {})[ts] = value
+        for start, points in arrived.items():
+            if self.buckets.containsKey((start,)):
+                points = dict(zip(*self.buckets.getValue((start,)), strict=True)) | points
+            else:
+                self.handle.registerTimer((start + self.period) // 1000)
+            self.buckets.updateValue((start,), (list(points), list(points.values())))
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        """Timers run in time order: all buckets that end earlier are finished."""
+        now = expiredTimerInfo.getExpiryTimeInMs() * 1000
+        last_value, last_end, breached, run_length, opened_at = self.series.get() or (None, None, False, 0, None)
         events = []
 
-        def close(at, reason):
-            events.append((instance, "closed", at, open_at, at, reason))
-
-        # Finalize points whose bucket has ended before the watermark, in time order.
-        ready = sorted(t for t in buf if (t // period + 1) * period <= watermark)
-        sums: dict[int, int] = {}
-        for t in ready:
-            v = buf.pop(t)
-            if last_val is not None:
-                delta = v if v < last_val else v - last_val
-                b = t // period * period
-                sums[b] = sums.get(b, 0) + delta
-            last_val = v
-        for b in sorted(sums):
-            breach = sums[b] / period_s > threshold
-            if open_at is not None:
-                if b - last_end >= auto_close:
-                    close(last_end + auto_close, "no_data")
-                    open_at, run_len = None, 0
-                elif not breach:
-                    close(b + period, "recovered")
-                    open_at = None
-            if open_at is None:
-                if breach:
-                    run_len = run_len + 1 if (last_breach and last_end == b) else 1
-                    if run_len == needed:
-                        open_at = b + period
-                        events.append((instance, "opened", open_at, open_at, None, None))
-                else:
-                    run_len = 0
-            last_end, last_breach = b + period, breach
-        # Silence: no bucket can start before last_end + auto_close any more.
-        if open_at is not None and watermark >= last_end + auto_close and not any(t < last_end + auto_close for t in buf):
-            close(last_end + auto_close, "no_data")
-            open_at, run_len = None, 0
-        state.update((sorted(buf), [buf[t] for t in sorted(buf)], last_val, last_end, last_breach, run_len, open_at))
-        if open_at is not None:
-            state.setTimeoutTimestamp(max((last_end + auto_close) // 1000, state.getCurrentWatermarkMs() + 1))
-        elif buf:
-            first = min(buf)
-            state.setTimeoutTimestamp(max(((first // period + 1) * period) // 1000, state.getCurrentWatermarkMs() + 1))
+        def close(at: int, reason: str) -> None:
+            events.append((key[0], "closed", at, opened_at, at, reason))
+
+        start, rise = now - self.period, None
+        if self.buckets.containsKey((start,)):
+            for _, value in sorted(zip(*self.buckets.getValue((start,)), strict=True)):
+                if last_value is not None:
+                    rise = (rise or 0) + (value if value < last_value else value - last_value)
+                last_value = value
+            self.buckets.removeKey((start,))
+        if opened_at is not None and start >= last_end + self.auto_close:
+            close(last_end + self.auto_close, "no_data")
+            opened_at, run_length = None, 0
+        if rise is not None:
+            breach = rise > self.threshold
+            if opened_at is not None and not breach:
+                close(now, "recovered")
+                opened_at, run_length = None, 0
+            elif opened_at is None:
+                run_length = (run_length + 1 if breached and last_end == start else 1) if breach else 0
+                if run_length == self.needed:
+                    opened_at = now
+                    events.append((key[0], "opened", now, now, None, None))
+            last_end, breached = now, breach
+            if opened_at is not None:
+                # A bucket that starts just before the deadline ends this much later.
+                self.handle.registerTimer((last_end + self.auto_close + self.period) // 1000)
+        self.series.update((last_value, last_end, breached, run_length, opened_at))
         if events:
             out = pd.DataFrame(events, columns=["instance_id", "event", "event_at", "opened_at", "closed_at", "close_reason"])
             for c in ("event_at", "opened_at", "closed_at"):
                 out[c] = pd.to_datetime(out[c], unit="us", utc=True)
             yield out
-    return step
+
+    def close(self) -> None:
+        pass
 
 
 def incident_events(points: DataFrame, watermark: str = "15 minutes") -> DataFrame:
@@ -106,40 +110,34 @@ def incident_events(points: DataFrame, watermark: str = "15 minutes") -> DataFra
     requests = (F.col("resource_type") == monitoring.RESOURCE_TYPE) & (F.col("metric_type") == monitoring.REQUEST_METRIC)
     # Refers to the event time, so it stays above the watermark: every point moves event time.
     chosen = (timed.where(F.when(requests, F.col("ts").isNotNull()).otherwise(F.lit(False)))
-              .dropDuplicates(["instance_id", "ts"])
               .select("instance_id", "ts", F.unix_micros("ts").alias("ts_us"), "value"))
-    needed = -(-monitoring.DURATION_SECONDS // monitoring.PERIOD_SECONDS)
-    machine = _incident_machine(monitoring.PERIOD_SECONDS, monitoring.THRESHOLD, needed, monitoring.AUTO_CLOSE_SECONDS)
-    return chosen.groupBy("instance_id").applyInPandasWithState(
-        machine, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
-    try:
-        existing = spark.read.parquet(path).select(*key)
-    except Exception:
-        existing = None
-    (rows if existing is None else rows.join(existing, key, "left_anti")).write.mode("append").parquet(path)
+    processor = IncidentProcessor(monitoring.PERIOD_SECONDS, monitoring.THRESHOLD, monitoring.DURATION_SECONDS, monitoring.AUTO_CLOSE_SECONDS)
+    return chosen.groupBy("instance_id").transformWithStateInPandas(processor, EVENT_SCHEMA, "Append", "EventTime")
 
 
 def start_request_alerts(spark: SparkSession, source: str, incidents_path: str, outbox_path: str, checkpoint: str,
                          channels: DataFrame, watermark: str = "15 minutes", available_now: bool = True) -> StreamingQuery:
     """Run the policy over parquet point files arriving at ``source``.
 
-    Closed incidents go to ``incidents_path`` and notifications to ``outbox_path``; both writes
-    skip rows already present, so each incident change lands once.
+    Closed incidents go to ``incidents_path`` and notifications to ``outbox_path``, both to be read with
+    :func:`fieldstone.sources.batches.read_batches`.
     """
     ship_package(spark, fieldstone)
     events = incident_events(spark.readStream.schema(POINT_SCHEMA).parquet(source), watermark)
 
-    def write(batch: DataFrame, _epoch: int) -> None:
+    def write(batch: DataFrame, number: int) -> None:
         batch = batch.persist()
         closed = batch.where(F.col("event") == "closed").select("instance_id", "opened_at", "closed_at", "close_reason")
-        _append_new(spark, closed, incidents_path, ["instance_id", "opened_at"])
-        rows = monitoring.notify(batch.select("instance_id", "event", "event_at"), channels)
-        _append_new(spark, rows, outbox_path, monitoring.OUTBOX_KEY)
+        append_batch(closed, incidents_path, number)
+        append_batch(monitoring.notify(batch.select("instance_id", "event", "event_at"), channels), outbox_path, number)
         batch.unpersist()
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # Maps and timers need this state store. A query keeps the settings that it started with.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)

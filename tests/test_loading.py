@@ -22,7 +22,8 @@ def test_json_lines_of_wrong_shape_or_type_are_rejected(spark, scratch_dir):
     good = ['{"ID": 1, "name": "a \\"ID\\": b", "Tags": [{"Key": "x", "n": 2}]}', '{"id": 2, "Name": null, "tags": []}',
             '{"id": 2, "Name": null, "tags": []}', "{}"]
     bad = ['[{"id": 1}, {"id": 2}]', '{"id": "1"}', '{"id": 1, "Name": 5}', '{"id": 1, "tags": [{"key": 7}]}', '{"id": 1.5}',
-           '{"id": 1', '"id"', '{"at": "soon"}', '{"at": 5}', '{"id": 7} more']
+           '{"id": 1', '"id"', '{"at": "soon"}', '{"at": 5}', '{"id": 7} more', '{"id": 1}{"id": 2}', '{"id": 1} {"id": 2}',
+           '{"id": 1}, {"id": 2}', '{"id": 4} x }', '{"id": 1}}', '{"id": 1}], [{"id": 2}', '{"id": 1}}, {"id": {"id": 2}', '{"id": 1}, "id": {"id": 2}']
     write(scratch_dir, "feed.json", "\n".join([*good, "", *bad]))
     result = load_json(spark, scratch_dir, "strict_feed", "id long, Name string, tags array<struct<key:string,n:long>>, at timestamp")
     rows = sorted((r.asDict(recursive=True) for r in result.rows.collect()), key=lambda r: r["id"] or 0)
@@ -31,7 +32,7 @@ def test_json_lines_of_wrong_shape_or_type_are_rejected(spark, scratch_dir):
                     {"id": 1, "Name": 'a "ID": b', "tags": [{"key": "x", "n": 2}], "at": None}, empty, empty]
     assert sorted(r.line for r in result.rejects.collect()) == sorted(bad)
     assert all(r.file.endswith("feed.json") for r in result.rejects.collect())
-    assert (result.rows_read, result.rows_written, result.rows_rejected) == (14, 4, 10)
+    assert (result.rows_read, result.rows_written, result.rows_rejected) == (22, 4, 18)
 
 
 def test_a_feed_without_faults_has_no_rejects(spark, scratch_dir):
@@ -58,10 +59,11 @@ def test_imports_reject_rows_with_other_fields_than_declared(spark, scratch_dir)
 def test_only_arrays_of_cells_are_cells(spark):
     cell = {"family": "Sales", "qualifier": "q", "ts": 5, "value": "eA=="}
     values = [[cell, cell], cell, [{**cell, "family": 3}], [{**cell, "ts": None}], [{**cell, "value": "*"}]]
-    records = spark.createDataFrame([(b"k", json.dumps(v).encode()) for v in values], "key binary, value binary")
+    texts = [json.dumps(v) for v in values] + [json.dumps([cell]) * 2]
+    records = spark.createDataFrame([(b"k", text.encode()) for text in texts], "key binary, value binary")
     cells, rejects = cells_of(records)
     assert [(r.row_key, r.family, r.qualifier, bytes(r.value)) for r in cells.collect()] == [("k", "Sales", "q", b"x")] * 2
-    assert rejects.count() == 4
+    assert rejects.count() == 5
 
 
 def test_inventory_has_one_row_per_folder(spark, scratch_dir):
