@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from fieldstone.session import store_path
 from fieldstone.sources.store import quote, replace_table
 
 UTC = dt.timezone.utc
-MANIFEST_SCHEMA = "table_name string, row_count bigint, created_at timestamp, expires_at timestamp, checksum string"
+MANIFEST_SCHEMA = "table_name string, row_count bigint, created_at timestamp, expires_at timestamp, checksum string, path string"
 
 
 class SnapshotError(RuntimeError):
@@ -42,48 +43,46 @@ def snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], name: str,
              retention: dt.timedelta = dt.timedelta(days=7), now: dt.datetime | None = None) -> DataFrame:
     """Copy ``tables`` into snapshot ``name``; returns the manifest rows."""
     created = (now or dt.datetime.now(UTC)).astimezone(UTC)
-    root = snapshot_path(spark, name) + "/" + created.strftime("%Y%m%dT%H%M%S%f")
+    base, stamp = snapshot_path(spark, name), created.strftime("%Y%m%dT%H%M%S%f")
     entries = []
     for table_name, df in tables.items():
-        path = f"{root}/data/{table_name}"
+        path = f"{base}/data/{stamp}/{table_name}"
         df.write.mode("errorifexists").parquet(path)
         copy = spark.read.parquet(path)
-        entries.append((table_name, copy.count(), created, created + retention, content_checksum(copy)))
-    manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("errorifexists").json(root + "/manifest")
-    return spark.read.schema(MANIFEST_SCHEMA).json(root + "/manifest")
+        entries.append((table_name, copy.count(), created, created + retention, content_checksum(copy), path))
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{base}/manifests")
+    return manifest(spark, name)
 
 
-def _latest_root(spark: SparkSession, name: str) -> str:
-    base = snapshot_path(spark, name)
-    try:
-        versions = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-                    .select("path").where(F.col("path").contains("/manifest/")).collect())
-    except Exception as e:
-        raise SnapshotError(f"snapshot {name} not found") from e
-    roots = sorted({r["path"].split("/manifest/")[0] for r in versions})
-    if not roots:
-        raise SnapshotError(f"snapshot {name} has no manifest")
-    return roots[-1]
+def manifest(spark: SparkSession, name: str) -> DataFrame:
+    """What snapshot ``name`` holds: a row per table, as of when it was last made."""
+    return _newest(spark, name).drop("path")
 
 
-def manifest(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).json(_latest_root(spark, name) + "/manifest")
+def _newest(spark: SparkSession, name: str) -> DataFrame:
+    """The newest manifest, with the tables' paths. Only manifests are read to find it; no data files are listed."""
+    try:
+        every = spark.read.schema(MANIFEST_SCHEMA).json(f"{snapshot_path(spark, name)}/manifests")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SnapshotError(f"snapshot {name} not found") from error
+    newest = every.agg(F.max("created_at")).first()[0]
+    return every.where(F.col("created_at") == F.lit(newest))
 
 
 def restore(spark: SparkSession, name: str, table: str, destination: str, now: dt.datetime | None = None,
             space: str = "default") -> DataFrame:
     """Restore ``table`` of snapshot ``name`` as table ``destination``; returns the restored rows."""
-    root = _latest_root(spark, name)
     moment = (now or dt.datetime.now(UTC)).astimezone(UTC)
-    entry = (spark.read.schema(MANIFEST_SCHEMA).json(root + "/manifest").where(F.col("table_name") == table)
-             .select("row_count", "checksum", (F.col("expires_at") <= F.lit(moment)).alias("expired"),
+    entry = (_newest(spark, name).where(F.col("table_name") == table)
+             .select("row_count", "checksum", "path", (F.col("expires_at") <= F.lit(moment)).alias("expired"),
                      F.col("expires_at").cast("string").alias("expires")).first())
     if entry is None:
         raise SnapshotError(f"snapshot {name} holds no table {table}")
     if entry["expired"]:
         raise SnapshotError(f"snapshot {name} expired at {entry['expires']}")
-    copy = spark.read.parquet(f"{root}/data/{table}")
+    copy = spark.read.parquet(entry["path"])
     if copy.count() != entry["row_count"] or content_checksum(copy) != entry["checksum"]:
         raise SnapshotError(f"snapshot {name}: copy of {table} does not match its manifest")
     return replace_table(spark, copy, destination, space)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldstone.operators import snapshots
+from fieldstone.operators.backups import Backups
 from fieldstone.operators.constraints import (ColumnSpec, TableSpec, add_column, check_columns, conform,
                                               create_table, import_rows, insert)
 from fieldstone.sources.loaders import CORRUPT, read_csv
@@ -156,6 +157,11 @@ def snapshot_tables(spark: SparkSession, tables_dir: str, name: str = "shop-snap
                               name, retention)
 
 
+def order_item_backups(spark: SparkSession, name: str = "order_items", keep: dt.timedelta = dt.timedelta(days=7)) -> Backups:
+    """Backups of order_items by the month in which items were created: later events change recent months only."""
+    return Backups(spark, name, F.date_format("created_at", "yyyy-MM"), keep)
+
+
 def restore_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store order_items, snapshot it, drop it and restore it as order_items_restored."""
     from fieldstone.sources.store import replace_table

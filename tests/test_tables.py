@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldstone.operators import snapshots
+from fieldstone.operators.backups import Backups
 from fieldstone.operators.constraints import (ColumnSpec, ConstraintViolation, TableSpec, create_table, import_rows,
                                               insert)
 from fieldstone.operators.explore import Dimension, Explore, Join, Measure, View
 from fieldstone.operators.models import roc_auc
 from fieldstone.operators.aggregate_cache import refresh_aggregate
+from fieldstone.plans import catalog
 from fieldstone.sources.store import quote
 
 
@@ -115,3 +117,29 @@ def test_aggregate_cache_reuses_until_stale(spark):
     old = refresh_aggregate(spark, "unit-cache", build, 7, dt.timedelta(hours=1), t0 + dt.timedelta(minutes=61)).first().v
     moved = refresh_aggregate(spark, "unit-cache", build, 8, dt.timedelta(hours=1), t0 + dt.timedelta(minutes=62)).first().v
     assert (first, same, old, moved) == (1, 1, 2, 3)
+
+
+def test_snapshot_job_counts_both_tables(spark, sf_small):
+    rows = catalog.snapshot_tables(spark, sf_small, "counted").collect()
+    assert {r.table_name: r.row_count for r in rows} == {t: spark.read.parquet(f"{sf_small}/{t}.parquet").count() for t in ("order_items", "inventory_items")}
+    assert all(r.expires_at - r.created_at == dt.timedelta(days=7) and r.checksum for r in rows)
+    assert rows[0].asDict().keys() == {"table_name", "row_count", "created_at", "expires_at", "checksum"}
+
+
+def test_backups_store_changed_chunks_only(spark):
+    """A table that grows at its end; a repeated backup, a changed old row, deletions, and a lost chunk."""
+    day = lambda k: dt.datetime(2026, 1, k, tzinfo=dt.timezone.utc)
+    state = lambda n, changed=-1: spark.range(n).select("id", F.when(F.col("id") != changed, F.col("id") % 5).alias("v"))
+    backups = Backups(spark, "unit", F.floor(F.col("id") / 10).cast("string"), dt.timedelta(days=2))
+    assert [backups.back_up(state(35), day(1)), backups.back_up(state(35), day(1)), backups.back_up(state(45), day(2))] == [4, 0, 2]
+    assert backups.back_up(state(45, changed=7), day(3)) == 1
+    assert backups.delete_expired(day(3)) == [day(1)] and backups.delete_expired(day(3)) == []
+    assert sorted(backups.kept()) == [day(2), day(3)]
+    for night, want in ((2, state(45)), (3, state(45, changed=7))):
+        assert sorted(map(tuple, backups.restore(day(night), "unit_restored").collect())) == sorted(map(tuple, want.collect()))
+    chunks = {(r.run, r._chunk) for r in spark.read.parquet(f"{backups.root}/data").select("run", "_chunk").distinct().collect()}
+    assert len(chunks) == 4 + 2 + 1 - 1  # the first night's last chunk was in no backup left
+    with pytest.raises(snapshots.SnapshotError, match="no backup"):
+        backups.restore(day(1), "unit_restored")
+    assert backups.delete_expired(day(4)) == [day(2)]
+    assert backups.restore(day(3), "unit_restored").count() == 45
