@@ -35,15 +35,17 @@ def score_texts(docs: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.nd
                 carry: Sequence[str] = ()) -> DataFrame:
     """``id, score`` for every row of ``docs``; ``score`` gets the bytes and offsets of a batch of texts.
 
-    The columns named in ``carry`` come along in one more column, ``row``.
+    The columns named in ``carry``, the text among them, come along in one more column, ``row``.
     """
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        scores = pa.array(score(*text_bytes(batch.column(1))), pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), scores, *batch.columns[2:]], ["id", "score", *batch.schema.names[2:]])
-
-    row = [F.struct(*(F.col(f"`{c}`") for c in carry)).alias("row")] if carry else []
-    docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"), *row)
-    return map_batches(docs, convert, StructType([*StructType.fromDDL("id long, score double"), *docs.schema.fields[2:]]))
+        row = batch.column(1)
+        scores = pa.array(score(*text_bytes(row.field(text_col))), pa.float64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), scores, *([row] if carry else [])], ["id", "score", *(["row"] if carry else [])])
+
+    # The text travels once, within the row.
+    row = F.struct(*(F.col(f"`{c}`") for c in carry or [text_col])).alias("row")
+    docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), row)
+    return map_batches(docs, convert, StructType([*StructType.fromDDL("id long, score double"), *(docs.schema.fields[1:] if carry else [])]))
 
 
 def fold(id_col: str, folds: int) -> Column:

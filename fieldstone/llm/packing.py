@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import fieldstone
-from fieldstone.llm.shared import saved
+from fieldstone.llm.shared import release_memory, saved
 from fieldstone.llm.texthash import text_bytes
 from fieldstone.llm.tokens import json_encoder, tokenizer_path
 from fieldstone.session import ship_package
@@ -74,6 +74,7 @@ def _packed_batches(path: str, end_id: int, capacity: int, with_ids: bool):
                  pa.array(ids, pa.list_(pa.int32())), pa.array(bins + bins_before), pa.array(offsets), pa.array(fills[bins])],
                 ["id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset", "fill"])
             bins_before += len(fills)
+        release_memory()
 
     return run
 

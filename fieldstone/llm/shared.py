@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -37,6 +38,18 @@ def with_row_ids(docs: DataFrame, name: str, id_col: str = "doc_id", text_col: s
     return saved(ordered.withColumn(name, F.monotonically_increasing_id()), "row-ids")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks, and what one task needed at its height would count beside the next
+    one's needs. The C library keeps it unless asked; where it can't be asked, nothing happens.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Apply ``convert`` to every Arrow batch of ``df`` in the executors' Python workers."""
     ship_package(df.sparkSession, fieldstone)
@@ -44,6 +57,7 @@ def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from convert(batch)
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

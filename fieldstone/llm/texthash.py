@@ -7,6 +7,7 @@ Words are runs of bytes outside ``[\\x20\\x09-\\x0D]``; A-Z count as a-z.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+LONG_WORD = 64
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -74,13 +76,23 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-    """A 64-bit hash of the bytes from each start up to the next; bytes of value 0 at the end don't count."""
+    """A 64-bit hash of the bytes from each start up to the next; bytes of value 0 at the end don't count.
+
+    Sums of powers modulo 2**64 are equal for some pairs of long regular words, so long ones get a digest.
+    """
+    values = byte_values() if values is None else values
     bits = max(20, int(len(data) - 1).bit_length())
-    weighed = (byte_values() if values is None else values)[data]
+    weighed = values[data]
     weighed *= _powers(bits, int(_BASE))[:len(data)]
     sums = np.add.reduceat(weighed, starts)
     sums *= _powers(bits, pow(int(_BASE), -1, 1 << 64))[starts]
-    return mix(sums)
+    hashes, ends = mix(sums), np.append(starts[1:], len(data))
+    for k in np.flatnonzero(ends - starts > LONG_WORD):
+        word = values[data[starts[k]:ends[k]]]
+        word = word[word != 0]
+        if len(word) > LONG_WORD:
+            hashes[k] = int.from_bytes(hashlib.blake2b(word.tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import corpus_pipeline
 from fieldstone.llm import exact, minhash, packing, quality, repeats, sentencepieces, tokenfiles, topk, toxicity, warc
 from fieldstone.llm.charmap import CharMap
 from fieldstone.llm.runindex import RunLengthIndex
-from fieldstone.llm.texthash import text_bytes
+from fieldstone.llm.texthash import shingle_sets, text_bytes
 from fieldstone.llm.tokencoder import MAX_ID, decode_ids, encode_ids
 from fieldstone.llm.tokens import json_encoder, tokenizer_path
 
@@ -277,3 +277,15 @@ def test_scores_of_odd_tables(spark, docs):
     for scores in (toxicity.toxicity_scores, quality.quality_scores):
         assert {r.score for r in scores(docs, none).collect()} == {0.0}
         assert scores(docs.limit(0), none).count() == 0
+
+
+def test_regular_words_are_told_apart():
+    """Words of two letters whose sums of powers modulo 2**64 are equal; spaces behind a word and capitals don't count."""
+    first = "".join("ab"[bin(k).count("1") % 2] for k in range(1024))
+    second = first.translate(str.maketrans("ab", "ba"))
+    encoder = json_encoder(tokenizer_path("word_bpe_49k.json"))
+    alone = [list(next(encoder(*text_bytes(pa.array([t]))))) for t in (first, second)]
+    both = [list(ids) for ids in encoder(*text_bytes(pa.array([first, second])))]
+    assert both == alone and alone[0] != alone[1]
+    sets = list(shingle_sets(*text_bytes(pa.array([first, second, first.upper() + " " * 99, "x" * 64 + " ", "X" * 64 + " " * 9])), 5))
+    assert sets[0] != sets[1] and sets[0] == sets[2] and sets[3] == sets[4]
