@@ -28,21 +28,24 @@ class ByteNetwork:
     def __init__(self, tables: np.ndarray, out: np.ndarray, bias: float):
         self.tables, self.out, self.bias = tables.astype(np.float32), out.astype(np.float32), np.float32(bias)
 
-    def _halves(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Padded bytes, the responses of each half chunk, and each text's first half chunk.
+    def _halves(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The bytes that each place of the filter sees, the responses of each half chunk, and each text's first half chunk.
 
-        Every text gets zero bytes behind it up to a whole half chunk, and one filter width more.
+        Every text gets zero bytes behind it up to a whole half chunk; filters that reach beyond see zero bytes too.
         """
         counts = np.maximum(1, -(-np.diff(offsets) // (HALF * STRIDE)))
         first = np.concatenate(([0], np.cumsum(counts)))
         padded = np.zeros(first[-1] * HALF * STRIDE + WIDTH, np.uint8)
         shift = np.repeat(first[:-1] * HALF * STRIDE - offsets[:-1], np.diff(offsets))
         padded[np.arange(len(data)) + shift] = data
-        places = [padded[k:k + first[-1] * HALF * STRIDE:STRIDE] for k in range(WIDTH)]
+        places = [padded[k:k + first[-1] * HALF * STRIDE:STRIDE].copy() for k in range(WIDTH)]
+        for k in range(STRIDE, WIDTH):
+            for back in range(1, k // STRIDE + 1):
+                places[k][first[1:] * HALF - back] = 0
         response = np.take(self.tables[0], places[0], axis=0)
         for k in range(1, WIDTH):
             response += np.take(self.tables[k], places[k], axis=0)
-        return padded, response.reshape(first[-1], HALF, -1), first
+        return places, response.reshape(first[-1], HALF, -1), first
 
     def _pooled(self, halves: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each chunk's strongest responses (two neighbouring half chunks of one text), and the texts' features."""
@@ -69,7 +72,7 @@ class ByteNetwork:
                 step += 1
                 part = np.concatenate([data[offsets[k]:offsets[k + 1]] for k in batch])
                 own = np.concatenate(([0], np.cumsum(offsets[batch + 1] - offsets[batch])))
-                padded, response, first = net._halves(part, own)
+                places, response, first = net._halves(part, own)
                 where = response.argmax(1)
                 halves = np.take_along_axis(response, where[:, None], 1)[:, 0]
                 active, features = net._pooled(halves, first)
@@ -83,10 +86,10 @@ class ByteNetwork:
                 last[first[1:] - 1] = True
                 source = np.arange(len(halves))[:, None] + (~last[:, None] & (np.roll(halves, -1, 0) > halves))
                 column = np.broadcast_to(np.arange(FILTERS), source.shape)
-                at = (source * HALF + where[source, column]) * STRIDE
+                at = source * HALF + where[source, column]
                 tables = decay * net.tables
                 for k in range(WIDTH):
-                    np.add.at(tables[k], (padded[at + k], column), flow)
+                    np.add.at(tables[k], (places[k][at], column), flow)
                 for p, (value, grad) in enumerate(((net.tables, tables), (net.out, features.T @ error + decay * net.out), (net.bias, error.sum()))):
                     state[p][0] = 0.9 * state[p][0] + 0.1 * grad
                     state[p][1] = 0.99 * state[p][1] + 0.01 * np.square(grad)

@@ -29,6 +29,8 @@ from fieldstone.sources.tables import read_table
 
 PACKAGE_BYTES = 8 << 20
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+#: Stands for a missing URL, which a response must have.
+NO_URL = "urn:page:without-url"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORDS = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -88,11 +90,11 @@ def zip_members(package: memoryview) -> dict[str, tuple[int, int]]:
     return found
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     revisit = refers_to is not None
     block = HTTP_HEAD + (b"" if revisit else payload)
     fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
-              "WARC-Target-URI": None if url is None else json.dumps(url)[1:-1], "WARC-Payload-Digest": f"sha1:{digest}",
+              "WARC-Date": date, "WARC-Target-URI": NO_URL if url is None else json.dumps(url)[1:-1], "WARC-Payload-Digest": f"sha1:{digest}",
               "WARC-Refers-To": f"<urn:page:{refers_to}>" if revisit else None,
               "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None,
               "Payload-Length": len(payload), "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
@@ -101,7 +103,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
 
 
 def _packages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``page_id, url, html, refers_to`` as packages of about PACKAGE_BYTES each."""
+    """Rows ``page_id, url, html, refers_to, date`` as packages of about PACKAGE_BYTES each."""
     archive, index = bytearray(), []
 
     def package() -> pa.RecordBatch:
@@ -111,10 +113,10 @@ def _packages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["package"])
 
     for batch in batches:
-        for page_id, url, html, refers_to in zip(*batch.columns, strict=True):
+        for page_id, url, html, refers_to, date in zip(*batch.columns, strict=True):
             payload = (html.as_py() or "").encode()
             digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-            record = gzip.compress(_record(page_id.as_py(), url.as_py(), payload, digest, refers_to.as_py()), 3, mtime=0)
+            record = gzip.compress(_record(page_id.as_py(), url.as_py(), payload, digest, refers_to.as_py(), date.as_py()), 3, mtime=0)
             index.append(json.dumps({"offset": len(archive), "length": len(record)}) + "\n")
             archive += record
             if len(archive) >= PACKAGE_BYTES:
@@ -128,7 +130,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
 
     Of records with equal payloads, that with the largest page id holds it and the others revisit it;
     payloads below ``min_revisit_bytes`` are always held. Null html is an empty payload. Repeated rows
-    of the largest id all hold it; rows without an id revisit it too, but are never revisited.
+    of the largest id all hold it; rows without an id revisit it too, but are never revisited. Records are
+    dated when they are written. An empty table gives no packages.
     """
     ship_package(pages.sparkSession, fieldstone)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -136,7 +139,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     holders = keyed.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("holder"))
     linked = keyed.join(holders, "digest", "left")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
-    packed = linked.select("page_id", "url", "html", refers_to.alias("refers_to")).mapInArrow(_packages, "package binary")
+    date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    packed = linked.select("page_id", "url", "html", refers_to.alias("refers_to"), date.alias("date")).mapInArrow(_packages, "package binary")
     write_files(packed, path)
 
 
@@ -149,8 +153,8 @@ def _read_record(raw: bytes) -> tuple:
     if held and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         raise ValueError(f"{fields['WARC-Record-ID']}: the payload does not match its digest")
     number = lambda name: int(x) if (x := fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")) else None
-    url = fields.get("WARC-Target-URI")
-    return (number("WARC-Record-ID"), None if url is None else json.loads(f'"{url}"'), payload if held else None,
+    url = fields["WARC-Target-URI"]
+    return (number("WARC-Record-ID"), None if url == NO_URL else json.loads(f'"{url}"'), payload if held else None,
             int(fields["Payload-Length"]), digest, fields["WARC-Type"], number("WARC-Refers-To"))
 
 

@@ -214,6 +214,29 @@ def test_archives(spark, scratch_dir):
                    4: ("u", b"", 0, "response", None), 5: ("u", "ß\r\n\r\n".encode(), 6, "response", None)}
 
 
+def test_archives_of_odd_tables(spark, scratch_dir):
+    """No rows; repeated rows and rows without an id. Every record has the fields that its type needs."""
+    schema = "page_id long, url string, html string, page_bytes int"
+    for name, rows, want in (("none", [], []), ("odd", [(7, "u", "x"), (7, "u", "x"), (None, None, "x"), (None, None, None)],
+                                                [(None, None, 0, "response", None), (None, None, 1, "revisit", 7), (7, "u", 1, "response", None), (7, "u", 1, "response", None)])):
+        path = os.path.join(scratch_dir, name)
+        warc.write_archives(spark.createDataFrame([(*r, 1) for r in rows], schema), path)
+        got = warc.read_archives(spark, path, with_payload=False).select("page_id", "url", "payload_bytes", "record_type", "refers_to")
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    head = warc._record(3, None, b"", "D", None, "2026-03-02T00:00:00Z").split(b"\r\n\r\n")[0].decode()
+    assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "Content-Length"} <= {line.split(":")[0] for line in head.splitlines()}
+
+
+def test_quality_does_not_depend_on_the_next_text():
+    """Random filters, and texts that end at, before and behind the edge of a half chunk."""
+    r = np.random.default_rng(3)
+    net = quality.ByteNetwork(r.standard_normal((quality.WIDTH, 256, quality.FILTERS)), r.standard_normal(2 * quality.FILTERS), 0.0)
+    texts = ["x" * n for n in (0, 1, 250, 251, 255, 256, 257, 512, 1000)]
+    alone = [net.score(*text_bytes(pa.array([t])))[0] for t in texts]
+    for other in ("", "y" * 300):
+        assert np.allclose(net.score(*text_bytes(pa.array([x for t in texts for x in (t, other)])))[::2], alone)
+
+
 @pytest.mark.parametrize("zip64", [False, True])
 def test_zip_packages(zip64):
     import io
