@@ -15,6 +15,7 @@ GOAL_TAG = 101          # tag id marking a goal
 GOAL_X, GOAL_Y = 100, 60
 X_SCALE = (105, 100)    # (numerator, denominator): feed units to metres along the pitch
 Y_SCALE = (68, 100)     # (numerator, denominator): feed units to metres across the pitch
+ACCURATE_TAG = 1801     # tag id marking a successful pass
 GOAL_WIDTH = 7.32       # metres between the posts
 
 # Minutes elapsed before each match period starts; any other period starts at 120.
@@ -68,6 +69,13 @@ def match_minute(period: str | Column = "matchPeriod", seconds: str | Column = "
     return (offset.cast("bigint") + F.ceil(col(seconds) / 60.0)).cast("bigint")
 
 
+def pitch_cell(place: Column, columns: int = 16, rows: int = 12) -> Column:
+    """The number of the pitch cell that holds a position, counted along rows; positions off the pitch belong to its edge."""
+    part = lambda v, n: F.least(F.lit(n - 1), F.floor(F.greatest(F.lit(0), F.least(F.lit(100), v)) * n / 100))
+    inside = part(place["y"], rows) * columns + part(place["x"], columns)
+    return F.when(place["x"].isNotNull() & place["y"].isNotNull(), inside).cast("int")
+
+
 def player_name(first: str | Column = "firstName", last: str | Column = "lastName") -> Column:
     """``first || ' ' || last``; NULL if either part is NULL."""
     return F.concat(col(first), F.lit(" "), col(last))

@@ -379,3 +379,46 @@ SELECT fullVisitorId, visitId, count(*) AS copies,
                        geoNetwork, hits)) AS distinct_versions
 FROM web_sessions GROUP BY fullVisitorId, visitId HAVING count(*) > 1
 """
+
+
+def page_flow_of(sessions: DataFrame) -> DataFrame:
+    """Views, entrances and exits of every page, and the other page most often viewed next.
+
+    A page is a path before its first '?'. Each view is counted with the one behind it, so pages and pairs
+    of pages come from one shuffle.
+    """
+    views = F.filter("hits", lambda h: (h["type"] == "PAGE") & h["page"]["pagePath"].isNotNull())
+    paths = F.transform(views, lambda h: F.substring_index(h["page"]["pagePath"], "?", 1))
+    rows = distinct_rows(sessions.where(has_hits()), [paths.alias("pages")])
+    steps = rows.select(F.posexplode(F.arrays_zip("pages", F.slice("pages", F.lit(2), F.size("pages")).alias("next"))).alias("place", "step"))
+    pairs = (steps.groupBy(F.col("step.pages").alias("page"), F.col("step.next").alias("next"))
+             .agg(F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("entrances")))
+    follower = F.when(F.col("next") != F.col("page"), F.struct((-F.col("n")).alias("less"), "next"))
+    pages = pairs.groupBy("page").agg(F.sum("n").alias("views"), F.sum("entrances").alias("entrances"), F.sum(F.when(F.col("next").isNull(), F.col("n"))).alias("exits"),
+                                      F.min(follower).alias("best"))
+    exits, none = F.coalesce("exits", F.lit(0)), F.lit(0).cast("bigint")
+    return pages.select("page", "views", "entrances", exits.alias("exits"), safe_divide(exits, "views").alias("exit_rate"),
+                        F.col("best.next").alias("next_page"), F.coalesce(-F.col("best.less"), none).alias("next_views"))
+
+
+def page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_flow_of(Tables(spark, tables_dir).web_sessions)
+
+
+PAGE_FLOW_SQL = """
+WITH s AS (
+  SELECT row_number() OVER () AS session, hits FROM (SELECT DISTINCT * FROM web_sessions)
+), h AS (
+  SELECT session, unnest(hits) AS hit, generate_subscripts(hits, 1) AS place FROM s
+), v AS (
+  SELECT session, place, string_split(hit.page.pagePath, '?')[1] AS page FROM h WHERE hit.type = 'PAGE' AND hit.page.pagePath IS NOT NULL
+), w AS (
+  SELECT page, lag(place) OVER o IS NULL AS first, lead(place) OVER o IS NULL AS last, lead(page) OVER o AS next FROM v WINDOW o AS (PARTITION BY session ORDER BY place)
+), pairs AS (
+  SELECT page, next AS next_page, count(*) AS next_views FROM w WHERE next <> page GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY page ORDER BY next_views DESC, next_page) = 1
+)
+SELECT page, count(*) AS views, count(*) FILTER (WHERE first) AS entrances, count(*) FILTER (WHERE last) AS exits,
+       count(*) FILTER (WHERE last) / count(*) AS exit_rate, any_value(next_page) AS next_page, coalesce(any_value(next_views), 0) AS next_views
+FROM w LEFT JOIN pairs USING (page) GROUP BY page
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldstone.functions.common import format_currency, safe_divide
@@ -369,6 +369,47 @@ FROM order_items GROUP BY 1
 """
 
 
+def buyer_cohorts_of(order_items: DataFrame) -> DataFrame:
+    """How many buyers of each first-order month buy again in each later month, and for how much.
+
+    Items are summed to one row per buyer and month first; a cohort's months without a buyer have a row too.
+    """
+    month = (F.year("created_at") * 12 + F.month("created_at") - 1).cast("bigint")
+    latest = order_items.agg(F.max(month)).first()[0]
+    monthly = order_items.groupBy("user_id", month.alias("month")).agg(F.sum("sale_price").alias("sales"))
+    monthly = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    bought = monthly.groupBy("cohort", "month").agg(F.count("*").alias("buyers"), F.sum("sales").cast(MONEY).alias("sales"))
+    # From here on there is at most one row per pair of months.
+    first = bought.where(F.col("cohort") == F.col("month")).select("cohort", F.col("buyers").alias("cohort_size"))
+    grid = first.withColumn("month", F.explode(F.sequence("cohort", F.lit(latest).cast("bigint"))))
+    name = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
+    buyers = F.coalesce("buyers", F.lit(0).cast("bigint"))
+    return grid.join(bought, ["cohort", "month"], "left").select(
+        name.alias("cohort_month"), (F.col("month") - F.col("cohort")).alias("months_since"), "cohort_size", buyers.alias("buyers"),
+        (buyers / F.col("cohort_size")).alias("return_rate"), F.coalesce("sales", F.lit(0).cast(MONEY)).alias("sales"))
+
+
+def buyer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyer_cohorts_of(Tables(spark, tables_dir).order_items)
+
+
+BUYER_COHORTS_SQL = """
+WITH items AS (
+  SELECT user_id, date_trunc('month', created_at) AS month, sale_price, min(date_trunc('month', created_at)) OVER (PARTITION BY user_id) AS cohort
+  FROM order_items
+), sizes AS (
+  SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM items GROUP BY 1
+), grid AS (
+  SELECT cohort, cohort_size, unnest(generate_series(cohort, (SELECT max(month) FROM items), INTERVAL 1 MONTH)) AS month FROM sizes
+)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, date_diff('month', g.cohort, g.month) AS months_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT user_id) AS buyers, count(DISTINCT user_id) / any_value(cohort_size) AS return_rate,
+       CAST(coalesce(sum(sale_price), 0) AS DECIMAL(38,2)) AS sales
+FROM grid g LEFT JOIN items i ON g.cohort = i.cohort AND g.month = i.month
+GROUP BY g.cohort, g.month
+"""
+
+
 def return_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of Complete or Returned items that were returned, and mean days to return, per category."""
     e = order_items_explore(Tables(spark, tables_dir))

@@ -11,12 +11,13 @@ Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstone.functions.common import model_quality, safe_divide
-from fieldstone.functions.soccer import (has_tag, match_minute, player_name, position, shot_angle,
-                                         shot_distance)
+from fieldstone.functions.soccer import (ACCURATE_TAG, has_tag, match_minute, pitch_cell, player_name, position,
+                                         shot_angle, shot_distance)
 from fieldstone.functions.sql_functions import register_functions
 from fieldstone.operators import models
 from fieldstone.session import checkpoint_dir
@@ -408,3 +409,58 @@ FROM geometry g LEFT JOIN matches m ON g.matchId = m.wyId LEFT JOIN competitions
 WHERE g.match_minute IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+# --------------------------------------------------------------------------------------------
+# Threat of passes
+
+CELLS = 16 * 12
+
+
+def cell_values(moves: list) -> np.ndarray:
+    """The chance of scoring from each cell of the pitch, by shooting there or passing on.
+
+    ``moves`` holds rows ``kind, start, reached, good, n``: n shots or passes from a cell, to a cell. The values
+    solve ``value = (goals + values of the cells reached) / (shots + passes)``. Cells from which no row of
+    passes leads to a goal are worth 0, and without them the equations have one solution.
+    """
+    tries, goals, passes = np.zeros(CELLS), np.zeros(CELLS), np.zeros((CELLS, CELLS))
+    for row in moves:
+        tries[row["start"]] += row["n"]
+        if row["good"] and row["kind"] == "shot":
+            goals[row["start"]] += row["n"]
+        elif row["good"]:
+            passes[row["start"], row["reached"]] += row["n"]
+    scores = goals > 0
+    while (grown := scores | (passes[:, scores].sum(1) > 0)).sum() > scores.sum():
+        scores = grown
+    values = np.zeros(CELLS)
+    some = np.flatnonzero(scores)
+    share = passes[np.ix_(some, some)] / tries[some, None]
+    values[some] = np.linalg.solve(np.eye(len(some)) - share, goals[some] / tries[some])
+    return values
+
+
+def player_threat_of(events: DataFrame, players: DataFrame) -> DataFrame:
+    """Passes of each player, and how much they raised the chance of scoring, by the value of the pitch cells they joined."""
+    checkpoint_dir(events.sparkSession)
+    start, end = (pitch_cell(position("positions", n)) for n in (1, 2))
+    is_pass = F.col("eventName") == "Pass"
+    acts = (events.where(is_pass | _shot_filter())
+            .select("id", "playerId", F.when(is_pass, "pass").otherwise("shot").alias("kind"), start.alias("start"), F.when(is_pass, end).alias("reached"),
+                    F.when(is_pass, has_tag("tags", ACCURATE_TAG)).otherwise(has_tag("tags")).alias("good"))
+            .where(F.col("start").isNotNull() & ((F.col("kind") == "shot") | F.col("reached").isNotNull())).dropDuplicates(["id"]))
+    acts = acts.groupBy("playerId", "kind", "start", "reached", "good").agg(F.count("*").alias("n")).checkpoint(eager=True)
+    # One row at most per pair of cells comes to the driver.
+    values = cell_values(acts.groupBy("kind", "start", "reached", "good").agg(F.sum("n").alias("n")).collect())
+    value = lambda cell: F.element_at(F.lit(values.tolist()), F.col(cell) + 1)
+    gain = value("reached") - value("start")
+    added = F.sum(F.when(F.col("good") & (gain > 1e-9), gain * F.col("n")).otherwise(0.0))
+    per_player = acts.where((F.col("kind") == "pass") & (F.col("playerId") != 0)).groupBy("playerId").agg(F.sum("n").alias("passes"), added.alias("threat_added"))
+    names = players.select(F.col("wyId").alias("playerId"), player_name().alias("player_name"))
+    return per_player.join(names, "playerId", "left").select("playerId", "player_name", "passes", "threat_added")
+
+
+def player_threat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return player_threat_of(t.match_events, t.players)

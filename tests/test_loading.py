@@ -5,7 +5,7 @@ import json
 import os
 
 from fieldstone.operators.constraints import ColumnSpec, TableSpec, create_table
-from fieldstone.plans import catalog
+from fieldstone.plans import catalog, ingest
 from fieldstone.sources.cells import cells_of
 from fieldstone.sources.files import discover
 from fieldstone.sources.loaders import load_json
@@ -76,3 +76,21 @@ def test_inventory_has_one_row_per_folder(spark, scratch_dir):
         f.write("id\n1\n")
     found = {r.dataset: (r.format, r.row_count, r.columns, r.files) for r in discover(spark, scratch_dir).collect()}
     assert found == {"mixed": ("csv", 4, ["id", "name", "size"], 3), "packed": ("csv", 1, ["id"], 1)}
+
+
+def test_event_files_are_taken_in_once(spark, scratch_dir):
+    """Made-up drops with a corrected event, a repeated one and a broken line; taken in one by one, and all at once."""
+    event = lambda i, second, name="Shot": json.dumps({"id": i, "matchId": 1, "teamId": 2, "playerId": 3, "eventName": name, "matchPeriod": "1H", "eventSec": second})
+    drops = [[event(1, 1.5), event(1, 1.5), event(2, 2.5), "{broken"], [event(3, 3.5), event(2, 9.5), event(3, 3.5) * 2], []]
+    want = [(1, 1.5, 1), (2, 9.5, 2), (3, 3.5, 2)]
+    rows = lambda table: sorted((r.id, r.eventSec, r.drop_number) for r in table.collect())
+    for number, lines in enumerate(drops, 1):
+        write(f"{scratch_dir}/steps/drop={number}", "part.json", "\n".join(lines))
+        write(f"{scratch_dir}/whole/drop={number}", "part.json", "\n".join(lines))
+        stored = ingest.take_in_events(spark, f"{scratch_dir}/steps", "events_by_step")
+    assert rows(stored) == want
+    before = stored.inputFiles()
+    assert ingest.take_in_events(spark, f"{scratch_dir}/steps", "events_by_step").inputFiles() == before
+    assert rows(ingest.take_in_events(spark, f"{scratch_dir}/whole", "events_at_once")) == want
+    for name in ("events_by_step", "events_at_once"):
+        assert sorted((r.file.split("/")[-2], r.line) for r in ingest.rejected_events(spark, name).collect()) == [("drop=1", "{broken"), ("drop=2", event(3, 3.5) * 2)]

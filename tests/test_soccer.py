@@ -1,5 +1,7 @@
 import datetime as dt
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fieldstone.functions.soccer import has_tag, match_minute, shot_angle, shot_distance
@@ -72,3 +74,44 @@ def test_sql_functions_equal_column_functions(spark, sf_mid):
                           F.sum((~F.col("s.m").eqNullSafe(F.col("c.m"))).cast("int")).alias("m"),
                           F.sum((F.col("s.a").isNull() != F.col("c.a").isNull()).cast("int")).alias("n")).first()
     assert worst.d < 1e-9 and worst.a < 1e-9 and worst.m == 0 and worst.n == 0
+
+
+def test_threat_of_passes(spark, sf_mid):
+    """Cell values by repeated passing from 0 upwards, and each player's gains summed by hand."""
+    events = {e.id: e for e in spark.read.parquet(f"{sf_mid}/match_events.parquet").collect()}.values()
+
+    def cell(place):
+        x, y = (min(100, max(0, v)) for v in (place.x, place.y))
+        return min(11, y * 12 // 100) * 16 + min(15, x * 16 // 100)
+    shots, passes = [], []
+    for e in events:
+        tags = {t.id for t in e.tags or []}
+        places = e.positions or []
+        if e.eventName == "Pass" and len(places) > 1:
+            passes.append((e.playerId, cell(places[0]), cell(places[1]), 1801 in tags))
+        elif places and (e.eventName == "Shot" or (e.eventName == "Free Kick" and e.subEventName in ("Free kick shot", "Penalty"))):
+            shots.append((cell(places[0]), 101 in tags))
+    tries = Counter(c for c, _ in shots) + Counter(start for _, start, _, _ in passes)
+    values = np.zeros(192)
+    for _ in range(3000):
+        after = np.zeros(192)
+        np.add.at(after, [c for c, goal in shots if goal], 1)
+        np.add.at(after, [a for _, a, _, good in passes if good], values[[b for _, _, b, good in passes if good]])
+        after /= np.array([tries[c] or 1 for c in range(192)])
+        if abs(after - values).max() < 1e-14:
+            break
+        values = after
+    count, added = Counter(p for p, *_ in passes if p), Counter()
+    for player, a, b, good in passes:
+        if good and values[b] - values[a] > 1e-9:
+            added[player] += values[b] - values[a]
+    got = {r.playerId: (r.passes, r.threat_added) for r in soccer.player_threat(spark, sf_mid).collect()}
+    assert {p: n for p, (n, _) in got.items()} == count
+    assert all(abs(got[p][1] - added[p]) < 1e-6 for p in count) and max(added.values()) > 0
+
+
+def test_cells_that_lead_nowhere_are_worth_nothing():
+    row = lambda kind, start, reached, good, n: {"kind": kind, "start": start, "reached": reached, "good": good, "n": n}
+    values = soccer.cell_values([row("pass", 0, 1, True, 5), row("pass", 1, 0, True, 5), row("pass", 2, 3, True, 1), row("pass", 2, 3, False, 1),
+                                 row("shot", 3, None, True, 1), row("shot", 3, None, False, 3)])
+    assert np.allclose(values[:5], [0, 0, 0.125, 0.25, 0])
