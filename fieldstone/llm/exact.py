@@ -2,20 +2,19 @@
 
 Two texts are equal when they are after each run of white space becomes one space.
 
-1. Equal texts are merged where they are read and then across tasks, comparing whole texts, so a
-   text with any number of copies is one entry: its hash key, digest, smallest id and count.
-2. A directory over the leading bits of the keys starts with one slot and doubles until no bucket
-   holds more than ``capacity`` entries. A bucket that is not overfull keeps its shorter prefix.
-3. The entries are written to shared files by bucket: each owner task holds a range of keys, where
-   entries with one key but different texts form a chain.
-4. Every document finds its entry by key and then by digest along the chain.
+1. A directory over the leading bits of the texts' hash keys starts with one bucket and doubles until no
+   bucket holds more than ``capacity`` keys. A bucket that is not overfull keeps its shorter prefix.
+2. The directory tells every document its bucket. Within a bucket, documents with one key are compared
+   as whole texts, and different texts of one key form a chain. Copies are merged where they are read,
+   so a text with any number of copies reaches its bucket as few rows.
+3. The buckets are written to shared files by ranges of keys.
+4. Every document finds its entry by bucket, key and then digest along the chain.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fieldstone.llm.shared import saved
 from fieldstone.sources.tables import read_table
@@ -35,34 +34,26 @@ def _prefix(key: Column, depth: int | Column) -> Column:
         "shiftrightunsigned", key, (F.lit(64) - depth).cast("int"))
 
 
-def _directory(entries: DataFrame, capacity: int) -> DataFrame:
-    """``slot, bucket``: the bucket of every slot in use, at most 2**MAX_DEPTH slots.
+def _directory(keys: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """``slot, bucket`` for at most 2**MAX_DEPTH slots in use, and how many leading bits of a key name a slot.
 
-    A bucket is named by its own prefix length and prefix.
+    A bucket is named by its own prefix length and prefix. Its level is the first at which it isn't overfull.
     """
-    depth = 0
-    while depth < MAX_DEPTH and (entries.groupBy(_prefix(F.col("key"), depth).alias("slot")).count()
-                                 .where(F.col("count") > capacity).limit(1).count()):
-        depth += 1
-    slots = entries.groupBy(_prefix(F.col("key"), depth).alias("slot")).agg(F.count("*").alias("n"))
-    levels = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level"))
-    levels = levels.withColumn("prefix", F.call_function("shiftrightunsigned", F.col("slot"), F.lit(depth) - F.col("level")))
-    sizes = levels.groupBy("level", "prefix").agg(F.sum("n").alias("held"), F.collect_list("slot").alias("slots"))
-    fitting = sizes.where((F.col("held") <= capacity) | (F.col("level") == depth))
-    return (fitting.select("level", "prefix", F.explode("slots").alias("slot")).groupBy("slot")
-            .agg(F.min(F.struct("level", "prefix")).alias("bucket")).withColumn("depth", F.lit(depth)))
-
-
-def text_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """``bucket, key, chain, text_sha256, keep_id, group_size`` for the distinct texts of ``docs (id, text)``."""
-    merged = docs.groupBy(F.xxhash64("text").alias("key"), "text").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = saved(merged.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "entries")
-    directory = saved(_directory(entries, capacity), "directory")
-    depth = directory.agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0]
-    chained = Window.partitionBy("bucket", "key").orderBy("text_sha256")
-    owned = (entries.withColumn("slot", _prefix(F.col("key"), depth)).join(directory.drop("depth"), "slot").drop("slot")
-             .withColumn("chain", F.row_number().over(chained)))
-    return saved(owned.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "chain"), "text-index")
+    finest = saved(keys.distinct().groupBy(_prefix(F.col("key"), MAX_DEPTH).alias("slot")).agg(F.count("*").alias("n")), "slots")
+    shorter = lambda slot, level: F.call_function("shiftrightunsigned", slot, (F.lit(MAX_DEPTH) - level).cast("int"))
+    levels = finest.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("level"))
+    buckets = (levels.groupBy("level", shorter(F.col("slot"), F.col("level")).alias("prefix")).agg(F.sum("n").alias("held"))
+               .where((F.col("held") <= capacity) | (F.col("level") == MAX_DEPTH)))
+    placed = (levels.withColumn("prefix", shorter(F.col("slot"), F.col("level"))).join(buckets, ["level", "prefix"])
+              .groupBy("slot").agg(F.min(F.struct("level", "prefix")).alias("bucket")))
+    placed = saved(placed, "directory")
+    depth = placed.agg(F.coalesce(F.max("bucket.level"), F.lit(0))).first()[0]
+    return placed.select(shorter(F.col("slot"), F.lit(depth)).alias("slot"), "bucket").distinct(), depth
+
+
+def _in_buckets(keyed: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    # The directory has 2**MAX_DEPTH rows at most.
+    return keyed.withColumn("slot", _prefix(F.col("key"), depth)).join(F.broadcast(directory), "slot").drop("slot")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_ENTRIES) -> DataFrame:
@@ -74,9 +65,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     other columns are not read.
     """
     docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), _normalised(F.col(f"`{text_col}`")).alias("text"))
-    index = text_index(docs, capacity).select("key", "text_sha256", "keep_id", "group_size")
-    keyed = docs.select("id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
-    return (keyed.join(index, ["key", "text_sha256"])
+    docs = docs.select("id", "text", F.xxhash64("text").alias("key"))
+    directory, depth = _directory(docs.select("key"), capacity)
+    entries = (_in_buckets(docs, directory, depth).groupBy("bucket", "key", "text").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+               .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
+    index = saved(entries.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "text_sha256"), "text-index")
+    keyed = _in_buckets(docs.select("id", "key", F.sha2("text", 256).alias("text_sha256")), directory, depth)
+    return (keyed.join(index, ["bucket", "key", "text_sha256"])
             .select("id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 

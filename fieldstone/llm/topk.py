@@ -3,9 +3,9 @@
 Vectors are cut into slices of dimensions; a score is the sum of one partial score per slice.
 Queries and candidates meet in blocks of bounded size.
 
-1. Each block gathers, per query, the candidates that lead some slice, and scores those in full. The
-   k-th best of these scores over all blocks is a safe cutoff: the answer holds no lower score.
-2. The cutoff goes back to the blocks with the queries. A candidate can only reach it if one of its
+1. Each query meets one block. That gathers the candidates that lead some slice and scores those in
+   full. The k-th best of these scores is a safe cutoff: the answer holds no lower score.
+2. The cutoff goes to all blocks with the queries. A candidate can only reach it if one of its
    partial scores reaches the cutoff's equal share, so each block collects the candidates that do.
 3. Their scores are resolved in full; of each block's best k, the k best of all remain.
 """
@@ -96,15 +96,16 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
     blocks, query_blocks = -(-total // BLOCK) or 1, -(-asking // BLOCK) or 1
     place = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    held = rows.select("id", "vector", "dims", place(blocks).alias("block"), every(query_blocks).alias("query_block")).groupBy(*KEYS)
+    held = rows.select("id", "vector", "dims", place(blocks).alias("block"), every(query_blocks).alias("query_block"))
     asked = rows.where("asks").select(*(F.col(c).alias(c) for c in ("id", "vector", "dims")), place(query_blocks).alias("query_block"), every(blocks).alias("block"))
     schema = "query_id long, id long, score long"
 
-    leaders = asked.groupBy(*KEYS).cogroup(held).applyInArrow(_best_of_block(k, with_cutoff=False), schema)
+    near = F.col("block") == F.col("query_block") % blocks
+    leaders = asked.where(near).groupBy(*KEYS).cogroup(held.where(near).groupBy(*KEYS)).applyInArrow(_best_of_block(k, with_cutoff=False), schema)
     cutoffs = _k_best(leaders, k).groupBy(F.col("query_id").alias("id")).agg(
-        F.when(F.count("*") == k, F.min("score")).otherwise(F.lit(-(2**62))).alias("cutoff"))
-    informed = asked.join(saved(cutoffs, "cutoffs"), "id")
-    found = informed.groupBy(*KEYS).cogroup(held).applyInArrow(_best_of_block(k, with_cutoff=True), schema)
+        F.when(F.count("*") == k, F.min("score")).alias("cutoff"))
+    informed = asked.join(saved(cutoffs, "cutoffs"), "id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(-(2**62))))
+    found = informed.groupBy(*KEYS).cogroup(held.groupBy(*KEYS)).applyInArrow(_best_of_block(k, with_cutoff=True), schema)
     return _k_best(found, k).select("query_id", "rank", "id", "score")
 
 

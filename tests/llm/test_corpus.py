@@ -192,18 +192,22 @@ def test_packing(docs, texts):
     assert max(ends.values()) <= 64 and len(ends) <= 1.05 * sum(r.length for r in rows) / 64 + 1
 
 
-def test_top_inner_products(spark):
+@pytest.mark.parametrize("block", [topk.BLOCK, 2])
+def test_top_inner_products(spark, monkeypatch, block):
+    """Also in blocks so small that a query's first one can't fill its list."""
+    monkeypatch.setattr(topk, "BLOCK", block)
     r = np.random.default_rng(2)
     vectors = r.normal(size=(300, 6)).round(1)
     vectors[100:160] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (950, [1.0, None] * 3), (1000, [float("nan")] * 6), (None, [1.0] * 6)]
-    found = topk.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    found = topk.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()
     whole, want = np.floor(vectors * 256).astype(int), set()
     for q in range(0, 300, 50):
         scores = whole @ whole[q]
         best = [k for k in np.lexsort((np.arange(300), -scores)) if k != q][:5]
         want |= {(q, n + 1, int(k), int(scores[k])) for n, k in enumerate(best)}
-    assert {tuple(x) for x in found.collect()} == want
+    assert {tuple(x) for x in found} == want
+    assert topk.top_inner_products(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.col("vec_id") > 0).count() == 0
 
 
 def test_archives(spark, scratch_dir):
