@@ -1,16 +1,17 @@
 """Adaptive range coding of token ids, for many blocks side by side.
 
-Three predictions are mixed for each id: the id that last followed the same two ids, the one that
-last followed the same one, and its magnitude. How often each came true so far in the block, apart
-for four situations, gives their shares of the coding range; a magnitude is followed by the id's
-remaining bits. Every block starts afresh and has a checksum. numpy takes one step in all blocks at a
-time, so coder and decoder run the same model on arrays with one place per block.
+Three predictions are mixed for each id: the id that last followed the same two ids, the one that last
+followed the same one, and, regardless of what came before, how often each id occurs. How often each
+prediction was the one that came true so far in the block, apart for four situations, gives their shares
+of the coding range. Every block starts afresh and has a checksum; the ids' frequencies, to half a power
+of two, are stored once for all blocks. numpy takes one step in all blocks at a time, so coder and decoder
+run the same model on arrays with one place per block.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
-from functools import lru_cache
 
 import numpy as np
 
@@ -18,14 +19,27 @@ BLOCK = 2048
 LANES = 2048
 SLOTS = 1024
 MAX_ID = (1 << 17) - 1
-BY_TWO, BY_ONE, BY_SIZE = 0, 1, 2
-EVENTS = BY_SIZE + MAX_ID.bit_length() + 1
 GAIN, MOST = 24, 1 << 13
+#: The coding range is two digits wide and never gets narrower than one.
+DIGIT = 24
+ONE_DIGIT = (1 << DIGIT) - 1
 
 
-@lru_cache(1)
-def _bit_lengths() -> np.ndarray:
-    return np.frexp(np.arange(MAX_ID + 1))[1].astype(np.int64)
+class _Frequencies:
+    """Each id's share of the range when only its frequency counts; ids that don't occur have none."""
+
+    def __init__(self, levels: np.ndarray):
+        """``levels``: 0 for ids that don't occur, else 1 and twice the logarithm of their number."""
+        weight = np.array([0, *(math.isqrt(1 << level + 8) for level in range(64))], np.int64)[levels]
+        total = int(weight.sum())
+        self.share = np.where(weight > 0, np.maximum(weight * (1 << 19) // max(total, 1), 1), 0)
+        self.begin = np.cumsum(self.share) - self.share
+        self.total = max(int(self.share.sum()), 1)
+
+    @staticmethod
+    def levels_of(ids: np.ndarray) -> np.ndarray:
+        counts = np.bincount(ids)
+        return np.where(counts > 0, 1 + np.rint(2 * np.log2(np.maximum(counts, 1))), 0).astype(np.uint8)
 
 
 class _Model:
@@ -34,124 +48,131 @@ class _Model:
     def __init__(self, blocks: int):
         self.blocks = np.arange(blocks)
         self.after_one, self.after_two = (np.zeros(blocks * SLOTS, np.int32) for _ in range(2))
-        self.counts = np.ones((blocks * 4, EVENTS), np.int64)
+        self.counts = np.ones((3, blocks * 4), np.int64)
         self.last = self.before = self.came_true = np.zeros(blocks, np.int64)
 
-    def predict(self) -> np.ndarray:
-        """The upper ends of the events' shares."""
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the shares of the three predictions end; the longest context comes first."""
         self.slot_one = self.blocks * SLOTS + self.last % SLOTS
         self.slot_two = self.blocks * SLOTS + (self.last * 40503 + self.before * 30011 >> 5) % SLOTS
         self.one, self.two = self.after_one[self.slot_one], self.after_two[self.slot_two]
         self.row = self.blocks * 4 + self.came_true * 2 + (self.one == self.two)
-        return self.counts[self.row].cumsum(1)
+        first, second, third = self.counts[:, self.row]
+        second = first + second
+        return first, second, second + third
 
     def learn(self, ids: np.ndarray, event: np.ndarray, total: np.ndarray) -> None:
-        self.counts[self.row, event] += GAIN
-        full = total > MOST
-        if full.any():
-            self.counts[self.row[full]] = (self.counts[self.row[full]] + 1) >> 1
+        self.counts[event, self.row] += GAIN
+        full = np.flatnonzero(total > MOST)
+        if len(full):
+            self.counts[:, self.row[full]] = (self.counts[:, self.row[full]] + 1) >> 1
         self.after_one[self.slot_one] = self.after_two[self.slot_two] = ids
-        self.before, self.last, self.came_true = self.last, ids, (event < BY_SIZE).astype(np.int64)
+        self.before, self.last, self.came_true = self.last, ids, (event < 2).astype(np.int64)
 
 
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
+def _encode_blocks(ids: np.ndarray, known: _Frequencies) -> list[bytes]:
     """``ids`` (blocks x steps) as one byte string per block."""
     blocks, steps = ids.shape
     model, lane = _Model(blocks), np.arange(blocks)
-    low, width = np.zeros(blocks, np.int64), np.full(blocks, 1 << 32, np.int64)
+    low, width = np.zeros(blocks, np.int64), np.full(blocks, 1 << 2 * DIGIT, np.int64)
     digits, at = np.zeros((blocks, 2 * steps + 4), np.int64), np.ones(blocks, np.int64)  # the first takes a carry
 
-    def narrow(begin: np.ndarray, share: np.ndarray, total: np.ndarray) -> None:
-        nonlocal low, width
-        unit = width // total
-        low, width = low + unit * begin, unit * share
-        digits[lane, at - 1] += low >> 32
-        low &= 0xFFFFFFFF
-        out = np.flatnonzero(width < 1 << 16)
-        digits[out, at[out]] = low[out] >> 16
+    def narrow(some: np.ndarray | slice, begin: np.ndarray, share: np.ndarray, total: np.ndarray | int) -> None:
+        unit = width[some] // total
+        low[some] += unit * begin
+        width[some] = unit * share
+        out = np.flatnonzero(width <= ONE_DIGIT)
+        own = low[out]
+        digits[out, at[out] - 1] += own >> 2 * DIGIT
+        digits[out, at[out]] = own >> DIGIT & ONE_DIGIT
         at[out] += 1
-        low[out] = (low[out] & 0xFFFF) << 16
-        width[out] <<= 16
-
-    for own in np.ascontiguousarray(ids.T).astype(np.int64):
-        ends = model.predict()
-        size = _bit_lengths()[own]
-        event = np.where(own == model.two, BY_TWO, np.where(own == model.one, BY_ONE, BY_SIZE + size))
-        end, share, total = ends[lane, event], model.counts[model.row, event], ends[:, -1]
-        narrow(end - share, share, total)
-        rest = np.where(event >= BY_SIZE, 1 << np.maximum(size - 1, 0), 1)
-        narrow(np.where(rest > 1, own - rest, 0), np.ones_like(own), rest)
+        low[out] = (own & ONE_DIGIT) << DIGIT
+        width[out] <<= DIGIT
+
+    for own in np.ascontiguousarray(ids.T):
+        first, second, total = model.predict()
+        by_two, by_one = own == model.two, own == model.one
+        event = np.where(by_two, 0, np.where(by_one, 1, 2))
+        begin = np.where(by_two, 0, np.where(by_one, first, second))
+        narrow(slice(None), begin, np.where(by_two, first, np.where(by_one, second, total)) - begin, total)
+        rest = np.flatnonzero(event == 2)
+        narrow(rest, known.begin[own[rest]], known.share[own[rest]], known.total)
         model.learn(own, event, total)
     for _ in range(2):
-        digits[lane, at] = low >> 16
+        digits[lane, at - 1] += low >> 2 * DIGIT
+        digits[lane, at] = low >> DIGIT & ONE_DIGIT
         at += 1
-        low = (low & 0xFFFF) << 16
-    while (carry := digits >> 16).any():
-        digits &= 0xFFFF
+        low = (low & ONE_DIGIT) << DIGIT
+    while (carry := digits >> DIGIT).any():
+        digits &= ONE_DIGIT
         digits[:, :-1] += carry[:, 1:]
-    packed = digits.astype("<u2")
-    return [packed[k, 1:at[k]].tobytes() for k in range(blocks)]
+    packed = digits.astype("<u4")
+    return [packed[k, 1:at[k]].view(np.uint8).reshape(-1, 4)[:, :DIGIT // 8].tobytes() for k in range(blocks)]
 
 
-def decode_blocks(coded: list[bytes], steps: int) -> np.ndarray:
-    """The inverse of :func:`encode_blocks`."""
-    blocks = len(coded)
-    model, lane = _Model(blocks), np.arange(blocks)
-    digits = np.zeros((blocks, max(map(len, coded)) // 2 + 2), np.int64)
+def _decode_blocks(coded: list[bytes], steps: int, known: _Frequencies) -> np.ndarray:
+    """The inverse of :func:`_encode_blocks`."""
+    blocks, size = len(coded), DIGIT // 8
+    model = _Model(blocks)
+    digits = np.zeros((blocks, max(map(len, coded)) // size + 2), np.int64)
     for k, data in enumerate(coded):
-        digits[k, :len(data) // 2] = np.frombuffer(data, "<u2")
-    value, width = digits[:, 0] << 16 | digits[:, 1], np.full(blocks, 1 << 32, np.int64)
-    at = np.full(blocks, 2)
+        own = np.frombuffer(data, np.uint8).reshape(-1, size).astype(np.int64)
+        digits[k, :len(own)] = own @ (1 << 8 * np.arange(size))
+    value, width = digits[:, 0] << DIGIT | digits[:, 1], np.full(blocks, 1 << 2 * DIGIT, np.int64)
+    at, last = np.full(blocks, 2), digits.shape[1] - 1
+    id_at = np.repeat(np.arange(len(known.share)), known.share)
     out = np.zeros((steps, blocks), np.int64)
 
-    def narrow(unit: np.ndarray, begin: np.ndarray, share: np.ndarray) -> None:
-        nonlocal value, width
-        value, width = value - unit * begin, unit * share
-        more = np.flatnonzero(width < 1 << 16)
-        value[more] = value[more] << 16 | digits[more, np.minimum(at[more], digits.shape[1] - 1)]
+    def narrow(some: np.ndarray | slice, unit: np.ndarray, begin: np.ndarray, share: np.ndarray) -> None:
+        value[some] -= unit * begin
+        width[some] = unit * share
+        more = np.flatnonzero(width <= ONE_DIGIT)
+        value[more] = value[more] << DIGIT | digits[more, np.minimum(at[more], last)]
         at[more] += 1
-        width[more] <<= 16
+        width[more] <<= DIGIT
 
     for step in range(steps):
-        ends = model.predict()
-        total = ends[:, -1]
+        first, second, total = model.predict()
         unit = width // total
-        event = (ends <= np.minimum(value // unit, total - 1)[:, None]).sum(1)
-        share = model.counts[model.row, event]
-        narrow(unit, ends[lane, event] - share, share)
-        size = np.maximum(event - BY_SIZE, 0)
-        rest = 1 << np.maximum(size - 1, 0)
-        unit = width // rest
-        low_bits = np.minimum(value // unit, rest - 1)
-        narrow(unit, low_bits, np.ones_like(rest))
-        own = np.where(event == BY_TWO, model.two, np.where(event == BY_ONE, model.one, np.where(size > 0, rest + low_bits, 0)))
+        place = value // unit
+        by_two, behind_one = place < first, place >= second
+        event = np.where(by_two, 0, 1 + behind_one)
+        begin = np.where(by_two, 0, np.where(behind_one, second, first))
+        narrow(slice(None), unit, begin, np.where(by_two, first, np.where(behind_one, total, second)) - begin)
+        own = np.where(by_two, model.two, model.one).astype(np.int64)
+        rest = np.flatnonzero(behind_one)
+        unit = width[rest] // known.total
+        own[rest] = found = id_at[np.minimum(value[rest] // unit, known.total - 1)]
+        narrow(rest, unit, known.begin[found], known.share[found])
         model.learn(own, event, total)
         out[step] = own
     return out.T
 
 
-def encode_ids(ids: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """Checksum, number of ids and code of each block of at most BLOCK ids."""
+def encode_ids(ids: np.ndarray) -> tuple[bytes, list[tuple[int, int, bytes]]]:
+    """The ids' frequencies; and checksum, number of ids and code of each block of at most BLOCK ids."""
     if len(ids) and not 0 <= ids.min() <= ids.max() <= MAX_ID:
         raise ValueError(f"ids must lie between 0 and {MAX_ID}")
     steps = min(BLOCK, len(ids))
-    padded = np.zeros(-(-len(ids) // BLOCK) * steps, np.int64)
+    padded = np.full(-(-len(ids) // BLOCK) * steps, ids[-1] if len(ids) else 0, np.int64)
     padded[:len(ids)] = ids
+    levels = _Frequencies.levels_of(padded)
+    known = _Frequencies(levels)
     padded, found = padded.reshape(-1, max(steps, 1)), []
     for begin in range(0, len(padded), LANES):
-        for k, code in enumerate(encode_blocks(padded[begin:begin + LANES]), begin):
+        for k, code in enumerate(_encode_blocks(padded[begin:begin + LANES], known), begin):
             own = ids[k * BLOCK:(k + 1) * BLOCK].astype("<u4")
             found.append((zlib.crc32(own.tobytes()), len(own), code))
-    return found
+    return zlib.compress(levels.tobytes()), found
 
 
-def decode_ids(blocks: list[tuple[int, int, bytes]]) -> np.ndarray:
+def decode_ids(frequencies: bytes, blocks: list[tuple[int, int, bytes]]) -> np.ndarray:
     """The ids of consecutive blocks; a block that doesn't match its checksum is an error."""
-    found = []
+    known, found = _Frequencies(np.frombuffer(zlib.decompress(frequencies), np.uint8)), []
     steps = max((n for _, n, _ in blocks), default=0)
     for begin in range(0, len(blocks), LANES):
         part = blocks[begin:begin + LANES]
-        for k, ((crc, n, _), own) in enumerate(zip(part, decode_blocks([c for *_, c in part], steps).astype("<u4"), strict=True), begin):
+        for k, ((crc, n, _), own) in enumerate(zip(part, _decode_blocks([c for *_, c in part], steps, known).astype("<u4"), strict=True), begin):
             if zlib.crc32(own[:n].tobytes()) != crc:
                 raise ValueError(f"block {k} is damaged")
             found.append(own[:n])

@@ -1,8 +1,9 @@
 """Token-id files: writing tokenized documents in order of their ids, and reading them back.
 
 A file begins with a length and a JSON head that holds the file's place in the corpus, the documents
-(id and number of tokens) and the coded blocks (checksum, ids, bytes); the blocks follow. The ids are
-coded by :mod:`fieldstone.llm.tokencoder`. Bytes after the last block are ignored.
+(id and number of tokens) and the coded blocks (checksum, ids, bytes); the ids' frequencies and the
+blocks follow. The ids are coded by :mod:`fieldstone.llm.tokencoder`. Bytes after the last block are
+ignored.
 """
 
 from __future__ import annotations
@@ -32,20 +33,23 @@ FILE_IDS = 1 << 21
 
 
 def _file(place: int, documents: list[int | None], sizes: list[int], ids: np.ndarray) -> bytes:
-    blocks = encode_ids(ids)
-    head = json.dumps({"place": place, "documents": documents, "sizes": sizes, "blocks": [(crc, n, len(code)) for crc, n, code in blocks]})
+    frequencies, blocks = encode_ids(ids)
+    head = json.dumps({"place": place, "documents": documents, "sizes": sizes, "frequencies": len(frequencies),
+                       "blocks": [(crc, n, len(code)) for crc, n, code in blocks]})
     head = zlib.compress(head.encode())
-    return struct.pack("<I", len(head)) + head + b"".join(code for *_, code in blocks)
+    return struct.pack("<I", len(head)) + head + frequencies + b"".join(code for *_, code in blocks)
 
 
 def read_file(content: bytes) -> tuple[int, list[int | None], list[int], np.ndarray]:
     """The file's place, its documents with their sizes, and all ids."""
     size, = struct.unpack_from("<I", content)
-    head, at, blocks = json.loads(zlib.decompress(content[4:4 + size])), 4 + size, []
+    head, begin, blocks = json.loads(zlib.decompress(content[4:4 + size])), 4 + size, []
+    at = begin + head["frequencies"]
+    frequencies = content[begin:at]
     for crc, n, length in head["blocks"]:
         blocks.append((crc, n, content[at:at + length]))
         at += length
-    return head["place"], head["documents"], head["sizes"], decode_ids(blocks)
+    return head["place"], head["documents"], head["sizes"], decode_ids(frequencies, blocks)
 
 
 def _tokenized_files(path: str, end_id: int):

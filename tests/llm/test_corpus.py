@@ -129,11 +129,26 @@ def test_token_coder_round_trip():
     r = np.random.default_rng(0)
     for ids in ([], [5], [0] * 3000, r.integers(0, MAX_ID + 1, 5001), r.zipf(1.3, 9000) % 50_000, [MAX_ID] * 2049):
         ids = np.array(ids, np.int64)
-        blocks = encode_ids(ids)
-        assert (decode_ids(blocks) == ids).all()
+        frequencies, blocks = encode_ids(ids)
+        assert (decode_ids(frequencies, blocks) == ids).all()
     crc, n, code = blocks[0]
     with pytest.raises(ValueError, match="damaged"):
-        decode_ids([(crc ^ 1, n, code)])
+        decode_ids(frequencies, [(crc ^ 1, n, code)])
+
+
+def test_odd_token_files(spark, scratch_dir):
+    """No rows give no file; rows without an id come first, and repeated rows follow each other."""
+    tokenizer = tokenizer_path("byte_bpe_50k.json")
+    for name, rows in (("none", []), ("odd", [(5, "b c"), (None, "a"), (5, "b c"), (2, None), (9, "long " * 60_000)])):
+        path = os.path.join(scratch_dir, name)
+        tokenfiles.write_token_files(spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, start int"), path, tokenizer)
+        got = [(r.id, r.start, r.n_tokens) for r in tokenfiles.read_token_files(spark, path).collect()]
+        sizes = {i: 1 + len(list(json_encoder(tokenizer)(*text_bytes(pa.array([t]))))[0]) for i, t in rows}
+        want, before = [], 0
+        for i in sorted((i for i, _ in rows), key=lambda i: -1 if i is None else i):
+            want.append((i, before, sizes[i]))
+            before += sizes[i]
+        assert sorted(got, key=lambda r: r[1]) == want
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
