@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 import fieldstone
 from fieldstone.llm.components import connected_components
-from fieldstone.llm.shared import map_batches, saved
+from fieldstone.llm.shared import free_name, map_batches, saved
 from fieldstone.llm.texthash import mix, shingle_sets, text_bytes
 from fieldstone.session import ship_package
 from fieldstone.sources.tables import read_table
@@ -200,8 +200,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, all columns, without those that :func:`near_duplicates` does not keep."""
-    gone = near_duplicates(docs, id_col, text_col, words, percent).where(~F.col("kept")).select(F.col("id").alias("_gone"))
-    return docs.join(gone.distinct(), F.col(f"`{id_col}`") == F.col("_gone"), "left_anti")
+    gone = free_name(docs, "gone")
+    dropped = near_duplicates(docs, id_col, text_col, words, percent).where(~F.col("kept")).select(F.col("id").alias(gone)).distinct()
+    return docs.join(dropped, F.col(f"`{id_col}`") == F.col(f"`{gone}`"), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

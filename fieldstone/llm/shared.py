@@ -26,6 +26,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def with_row_ids(docs: DataFrame, name: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``name`` that tells all rows apart and orders them by id, rows without an id last.
 

@@ -2,8 +2,8 @@
 
 Three predictions are mixed for each id: the id that last followed the same two ids, the one that last
 followed the same one, and, regardless of what came before, how often each id occurs. How often each
-prediction was the one that came true so far in the block, apart for four situations, gives their shares
-of the coding range. Every block starts afresh and has a checksum; the ids' frequencies, to half a power
+prediction came true of late in the block, apart for four situations, gives their shares of the coding
+range. Every block starts afresh and has a checksum; the ids' frequencies, to half a power
 of two, are stored once for all blocks. numpy takes one step in all blocks at a time, so coder and decoder
 run the same model on arrays with one place per block.
 """
@@ -15,11 +15,13 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048
+BLOCK = 1024
 LANES = 2048
 SLOTS = 1024
 MAX_ID = (1 << 17) - 1
-GAIN, MOST = 24, 1 << 13
+#: Shares are parts of these powers of two, and a share moves this fast towards what came true.
+MIX_BITS, ID_BITS, RATE = 12, 20, 5
+LEAST = 40
 #: The coding range is two digits wide and never gets narrower than one.
 DIGIT = 24
 ONE_DIGIT = (1 << DIGIT) - 1
@@ -31,10 +33,11 @@ class _Frequencies:
     def __init__(self, levels: np.ndarray):
         """``levels``: 0 for ids that don't occur, else 1 and twice the logarithm of their number."""
         weight = np.array([0, *(math.isqrt(1 << level + 8) for level in range(64))], np.int64)[levels]
-        total = int(weight.sum())
-        self.share = np.where(weight > 0, np.maximum(weight * (1 << 19) // max(total, 1), 1), 0)
+        room = (1 << ID_BITS) - np.count_nonzero(weight)
+        self.share = np.where(weight > 0, 1 + weight * room // max(int(weight.sum()), 1), 0)
+        if len(levels):
+            self.share[self.share.argmax()] += (1 << ID_BITS) - self.share.sum()
         self.begin = np.cumsum(self.share) - self.share
-        self.total = max(int(self.share.sum()), 1)
 
     @staticmethod
     def levels_of(ids: np.ndarray) -> np.ndarray:
@@ -48,24 +51,24 @@ class _Model:
     def __init__(self, blocks: int):
         self.blocks = np.arange(blocks)
         self.after_one, self.after_two = (np.zeros(blocks * SLOTS, np.int32) for _ in range(2))
-        self.counts = np.ones((3, blocks * 4), np.int64)
-        self.last = self.before = self.came_true = np.zeros(blocks, np.int64)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the shares of the three predictions end; the longest context comes first."""
-        self.slot_one = self.blocks * SLOTS + self.last % SLOTS
-        self.slot_two = self.blocks * SLOTS + (self.last * 40503 + self.before * 30011 >> 5) % SLOTS
+        self.trust_two, self.trust_one = (np.full(blocks * 4, 1 << MIX_BITS - 2, np.int64) for _ in range(2))
+        self.last = self.before = np.zeros(blocks, np.int64)
+        self.came_true = np.zeros(blocks, np.int64)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the shares of the first two predictions end; the longest context comes first."""
+        self.slot_one = self.blocks * SLOTS + (self.last & SLOTS - 1)
+        self.slot_two = self.blocks * SLOTS + (self.last * 40503 + self.before * 30011 >> 5 & SLOTS - 1)
         self.one, self.two = self.after_one[self.slot_one], self.after_two[self.slot_two]
         self.row = self.blocks * 4 + self.came_true * 2 + (self.one == self.two)
-        first, second, third = self.counts[:, self.row]
-        second = first + second
-        return first, second, second + third
-
-    def learn(self, ids: np.ndarray, event: np.ndarray, total: np.ndarray) -> None:
-        self.counts[event, self.row] += GAIN
-        full = np.flatnonzero(total > MOST)
-        if len(full):
-            self.counts[:, self.row[full]] = (self.counts[:, self.row[full]] + 1) >> 1
+        self.first, self.next = self.trust_two[self.row], self.trust_one[self.row]
+        return self.first, self.first + (((1 << MIX_BITS) - self.first) * self.next >> MIX_BITS)
+
+    def learn(self, ids: np.ndarray, event: np.ndarray) -> None:
+        """``event``: which prediction came true, 0 to 2."""
+        top = (1 << MIX_BITS) - LEAST
+        self.trust_two[self.row] = self.first + (np.where(event == 0, top, LEAST) - self.first >> RATE)
+        self.trust_one[self.row] = self.next + np.where(event == 0, 0, np.where(event == 1, top, LEAST) - self.next >> RATE)
         self.after_one[self.slot_one] = self.after_two[self.slot_two] = ids
         self.before, self.last, self.came_true = self.last, ids, (event < 2).astype(np.int64)
 
@@ -77,8 +80,8 @@ def _encode_blocks(ids: np.ndarray, known: _Frequencies) -> list[bytes]:
     low, width = np.zeros(blocks, np.int64), np.full(blocks, 1 << 2 * DIGIT, np.int64)
     digits, at = np.zeros((blocks, 2 * steps + 4), np.int64), np.ones(blocks, np.int64)  # the first takes a carry
 
-    def narrow(some: np.ndarray | slice, begin: np.ndarray, share: np.ndarray, total: np.ndarray | int) -> None:
-        unit = width[some] // total
+    def narrow(some: np.ndarray | slice, begin: np.ndarray, share: np.ndarray, bits: int) -> None:
+        unit = width[some] >> bits
         low[some] += unit * begin
         width[some] = unit * share
         out = np.flatnonzero(width <= ONE_DIGIT)
@@ -90,14 +93,14 @@ def _encode_blocks(ids: np.ndarray, known: _Frequencies) -> list[bytes]:
         width[out] <<= DIGIT
 
     for own in np.ascontiguousarray(ids.T):
-        first, second, total = model.predict()
+        first, second = model.predict()
         by_two, by_one = own == model.two, own == model.one
         event = np.where(by_two, 0, np.where(by_one, 1, 2))
         begin = np.where(by_two, 0, np.where(by_one, first, second))
-        narrow(slice(None), begin, np.where(by_two, first, np.where(by_one, second, total)) - begin, total)
+        narrow(slice(None), begin, np.where(by_two, first, np.where(by_one, second, 1 << MIX_BITS)) - begin, MIX_BITS)
         rest = np.flatnonzero(event == 2)
-        narrow(rest, known.begin[own[rest]], known.share[own[rest]], known.total)
-        model.learn(own, event, total)
+        narrow(rest, known.begin[own[rest]], known.share[own[rest]], ID_BITS)
+        model.learn(own, event)
     for _ in range(2):
         digits[lane, at - 1] += low >> 2 * DIGIT
         digits[lane, at] = low >> DIGIT & ONE_DIGIT
@@ -132,19 +135,18 @@ def _decode_blocks(coded: list[bytes], steps: int, known: _Frequencies) -> np.nd
         width[more] <<= DIGIT
 
     for step in range(steps):
-        first, second, total = model.predict()
-        unit = width // total
-        place = value // unit
-        by_two, behind_one = place < first, place >= second
+        first, second = model.predict()
+        unit = width >> MIX_BITS
+        by_two, behind_one = value < unit * first, value >= unit * second
         event = np.where(by_two, 0, 1 + behind_one)
         begin = np.where(by_two, 0, np.where(behind_one, second, first))
-        narrow(slice(None), unit, begin, np.where(by_two, first, np.where(behind_one, total, second)) - begin)
+        narrow(slice(None), unit, begin, np.where(by_two, first, np.where(behind_one, 1 << MIX_BITS, second)) - begin)
         own = np.where(by_two, model.two, model.one).astype(np.int64)
         rest = np.flatnonzero(behind_one)
-        unit = width[rest] // known.total
-        own[rest] = found = id_at[np.minimum(value[rest] // unit, known.total - 1)]
+        unit = width[rest] >> ID_BITS
+        own[rest] = found = id_at[np.minimum(value[rest] // unit, (1 << ID_BITS) - 1)]
         narrow(rest, unit, known.begin[found], known.share[found])
-        model.learn(own, event, total)
+        model.learn(own, event)
         out[step] = own
     return out.T
 

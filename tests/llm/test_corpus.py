@@ -296,13 +296,14 @@ def test_stages_decide_by_row(spark):
     """Texts without a copy stay, whatever their id, and copies go also without an id."""
     a, b, c, d, e = (passage(k, 80) for k in range(300, 305))
     rows = [(1, a), (5, a), (5, b), (5, c), (None, c), (None, d), (None, d), (7, near_copy(b, 1)), (5, near_copy(a, 2)), (None, e)]
-    left = spark.createDataFrame([(i, t, 7, "x") for i, t in rows], SCHEMA)
+    left = spark.createDataFrame([(i, t, 7, "x") for i, t in rows], SCHEMA).withColumns({c: F.lit(1) for c in ("gone", "_gone", "_row")})
+    columns = left.columns
     left = corpus_pipeline.exact_copies(spark, left, "")
     found = sorted((r.doc_id or 0, r.text) for r in left.collect())
     assert found == sorted([(1, a), (5, b), (5, c), (0, d), (7, near_copy(b, 1)), (5, near_copy(a, 2)), (0, e)])
     for stage in (corpus_pipeline.near_copies, corpus_pipeline.repeated_text):
         left = stage(spark, left, "")
-        assert left.columns == ["doc_id", "text", "id", "row"]
+        assert left.columns == columns
         assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(1, a), (5, b), (5, c), (0, d), (0, e)])
 
 
