@@ -5,19 +5,24 @@ Each stage takes the documents that the one before it left, and writes its resul
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstone.llm.exact import drop_exact_duplicates
 from fieldstone.llm.minhash import drop_near_duplicates
 from fieldstone.llm.packing import pack_documents
 from fieldstone.llm.repeats import drop_repeats
-from fieldstone.llm.shared import saved, with_row_ids
+from fieldstone.llm.shared import free_name, saved, with_row_ids
 from fieldstone.llm.tokens import tokenizer_path
 from fieldstone.llm.toxicity import drop_toxic
 from fieldstone.sources.tables import read_table
 
-#: Rows with one doc_id can hold different texts, so the stages that compare texts tell rows apart by this column.
-ROW = "_row"
+
+def by_row(docs: DataFrame, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Apply a stage that compares texts by row numbers: rows with one doc_id can hold different texts."""
+    row = free_name(docs, "row")
+    return stage(with_row_ids(docs, row), row).drop(row)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,12 +37,12 @@ def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group linked by similar five-word shingles."""
-    return drop_near_duplicates(with_row_ids(docs, ROW), ROW).drop(ROW)
+    return by_row(docs, drop_near_duplicates)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of 100 bytes or more that an earlier place holds."""
-    return drop_repeats(with_row_ids(docs, ROW), ROW).drop(ROW)
+    return by_row(docs, drop_repeats)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
