@@ -36,6 +36,7 @@ from fieldstone.sources.store import quote, run_id
 LABEL = "_label"
 PROB = "_positive_prob"
 WEIGHT = "_weight"
+ROWS_PER_TASK = 100_000
 LOG_ODDS = "_log_odds"
 
 
@@ -79,7 +80,9 @@ def train_logistic(df: DataFrame, label: str, numeric: Sequence[str] = (), categ
     filled = [stages.pop(0).fit(data)] if numeric else []
     rows = data.groupBy(*columns, LABEL).agg(F.count("*").cast("double").alias(WEIGHT)).persist()
     try:
-        rest = Pipeline(stages=stages).fit(filled[0].transform(rows) if filled else rows)
+        # Few rows are few tasks for each of the many iterations.
+        few = rows.coalesce(-(-rows.count() // ROWS_PER_TASK) or 1)
+        rest = Pipeline(stages=stages).fit(filled[0].transform(few) if filled else few)
     finally:
         rows.unpersist()
     model = PipelineModel([*filled, *rest.stages])
