@@ -15,7 +15,8 @@ import numpy as np
 
 from fieldstone.llm.texthash import SPACE, chunks, run_hashes
 
-KEEP_WORDS = 1_500_000
+KEEP_WORDS = 750_000
+PART_WORDS = 4096
 #: Last bytes of the UTF-8 white space characters beyond ASCII, and the bytes before those.
 _WIDE_SPACE_ENDS = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 _WIDE_SPACE_MIDDLES = [0xC2, 0x80, 0x81, 0x9A]
@@ -65,7 +66,7 @@ class WordEncoder:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
-        for begin, end in chunks(offsets, 1 << 21):
+        for begin, end in chunks(offsets, 1 << 20):
             own = offsets[begin:end + 1] - offsets[begin]
             part = data[offsets[begin]:offsets[end]]
             if not len(part):
@@ -98,4 +99,10 @@ def json_encoder(path: str) -> WordEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> list[list[int]]:
+        # In parts, as the library's own result for a word takes far more memory than its ids.
+        return [e.ids for a in range(0, len(words), PART_WORDS)
+                for e in tokenizer.encode_batch_fast(words[a:a + PART_WORDS], add_special_tokens=False)]
+
+    return WordEncoder(encode)
