@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstone.llm.labelled import fold, labelled_sample, score_texts
+from fieldstone.llm.shared import release_memory
 from fieldstone.llm.texthash import chunks, mix, word_hashes
 from fieldstone.sources.tables import read_table
 
@@ -99,6 +100,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """
     usable = fold("doc_id", 4) != 2
     model = FtrlModel.fit(*labelled_sample(docs.withColumnRenamed(id_col, "doc_id"), labels, "toxic", usable, sample, text_col=text_col))
+    release_memory()
     scored = score_texts(docs, model.score, id_col, text_col, carry)
     return scored.select("id", (fold("id", 4) == 2).alias("held_out"), "score", (F.col("score") >= REJECT).cast("int").alias("predicted"),
                          *scored.columns[2:])
