@@ -38,17 +38,22 @@ def _directory(keys: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     """``slot, bucket`` for at most 2**MAX_DEPTH slots in use, and how many leading bits of a key name a slot.
 
     A bucket is named by its own prefix length and prefix. Its level is the first at which it isn't overfull.
+    The directory doubles only as far as needed, so it has few slots for each full bucket and can be broadcast.
     """
     finest = saved(keys.distinct().groupBy(_prefix(F.col("key"), MAX_DEPTH).alias("slot")).agg(F.count("*").alias("n")), "slots")
-    shorter = lambda slot, level: F.call_function("shiftrightunsigned", slot, (F.lit(MAX_DEPTH) - level).cast("int"))
-    levels = finest.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("level"))
-    buckets = (levels.groupBy("level", shorter(F.col("slot"), F.col("level")).alias("prefix")).agg(F.sum("n").alias("held"))
+    shorter = lambda slot, level, depth: F.call_function("shiftrightunsigned", slot, (F.lit(depth) - level).cast("int"))
+    at = lambda depth: finest.groupBy(shorter(F.col("slot"), F.lit(depth), MAX_DEPTH).alias("slot")).agg(F.sum("n").alias("n"))
+    # With fewer slots than this, some bucket must be overfull.
+    total = finest.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    depth = min(MAX_DEPTH, max(0, -(-total // capacity) - 1).bit_length())
+    while depth < MAX_DEPTH and not at(depth).where(F.col("n") > capacity).isEmpty():
+        depth += 1
+    levels = at(depth).select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level"))
+    levels = levels.withColumn("prefix", shorter(F.col("slot"), F.col("level"), depth))
+    buckets = (levels.groupBy("level", "prefix").agg(F.sum("n").alias("held"))
                .where((F.col("held") <= capacity) | (F.col("level") == MAX_DEPTH)))
-    placed = (levels.withColumn("prefix", shorter(F.col("slot"), F.col("level"))).join(buckets, ["level", "prefix"])
-              .groupBy("slot").agg(F.min(F.struct("level", "prefix")).alias("bucket")))
-    placed = saved(placed, "directory")
-    depth = placed.agg(F.coalesce(F.max("bucket.level"), F.lit(0))).first()[0]
-    return placed.select(shorter(F.col("slot"), F.lit(depth)).alias("slot"), "bucket").distinct(), depth
+    placed = levels.join(buckets, ["level", "prefix"]).groupBy("slot").agg(F.min(F.struct("level", "prefix")).alias("bucket"))
+    return saved(placed, "directory"), depth
 
 
 def _in_buckets(keyed: DataFrame, directory: DataFrame, depth: int) -> DataFrame:

@@ -58,6 +58,17 @@ def test_exact_duplicates(docs, texts):
         assert {r[0]: tuple(r)[1:] for r in exact.exact_duplicates(docs, capacity=capacity).collect()} == want
 
 
+def test_a_directory_of_many_keys_broadcasts_little(spark):
+    """What is broadcast passes through the driver, so it may not grow with the number of different texts."""
+    keys = spark.range(200_000).select(F.xxhash64("id").alias("key"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "100m")
+    try:
+        directory, depth = exact._directory(keys, 20_000)
+        assert (directory.count(), depth) == (16, 4)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def shingles(text: str | None, words: int) -> set:
     found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(found[k:k + words]) for k in range(max(1, len(found) - words + 1))} if found else set()
