@@ -72,6 +72,15 @@ def test_recommendations_of_a_small_shop(spark):
     assert got == [(1, 1, 12, 3), (2, 1, 11, 3), (3, 1, 11, 2), (3, 2, 12, 2)]
 
 
+def test_recommendations_shuffle_no_scores_of_single_purchases(spark, sf_mid):
+    """Blocks of any size and form give the rows of the SQL, and no join pairs purchases with links row by row."""
+    con, items = duck(sf_mid), read_table(spark, sf_mid, "order_items")
+    for form in ({}, {"block_rows": 1500}, {"block_rows": 1500, "full_cells": 0}):
+        got = recommendations.recommended_products(items, **form)
+        assert_same(got, con, recommendations.PERSONALIZED_PRODUCTS_SQL)
+        assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_a_lookup_reads_few_row_groups(spark, sf_mid):
     """The stored history is ordered by row key: one row group at most can hold a given key."""
     sessions = read_table(spark, sf_mid, "web_sessions")
