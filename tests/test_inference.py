@@ -1,6 +1,9 @@
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
+from fieldstone.operators import inference
 from fieldstone.operators.inference import enrich
 from fieldstone.plans import enrichment
 
@@ -26,6 +29,20 @@ def test_each_distinct_input_is_sent_once(spark, scratch_dir):
     assert len(os.listdir(scratch_dir)) == 4
 
 
+def test_a_worker_holds_few_inputs_at_a_time(spark, monkeypatch):
+    """Batches stay small however many inputs a task has, and the session keeps its own setting."""
+    def batch_sizes(make_model):
+        def run(batches):
+            for batch in batches:
+                yield batch[["_digest"]].assign(output=str(len(batch)), error=None)
+        return run
+    monkeypatch.setattr(inference, "_call_batches", batch_sizes)
+    usual = spark.conf.get(inference.BATCH_CONF)
+    got = enrich(spark.range(5000).select(F.col("id").cast("string").alias("text")), recording_model(""), "text")
+    assert got.agg(F.max(F.col("output").cast("int"))).first()[0] == 256
+    assert spark.conf.get(inference.BATCH_CONF) == usual
+
+
 def test_silence_is_not_sent_to_the_recognizer(spark):
     def make():
         return lambda request: f"{request['language_code']}:{bytes(request['audio']).decode()}"
