@@ -82,3 +82,19 @@ def test_documents_without_any_language_keep_none(spark):
     rows = spark.createDataFrame([(1, "a", None), (2, None, None)], "doc_id long, text string, lang string")
     got = enrichment.translate_documents(rows, lambda: lambda text, source: f"{source}:{text}").collect()
     assert {tuple(r) for r in got} == {(1, None, "None:a"), (2, None, None)}
+
+
+def test_each_image_file_is_read_once(spark, scratch_dir):
+    """Files whose content changes once recognition has begun still give their first content's row."""
+    paths = [os.path.join(scratch_dir, f"{name}.png") for name in ("one", "two")]
+    for path in paths:
+        with open(path, "w") as file:
+            file.write(os.path.basename(path))
+
+    def recognizer():
+        for path in paths:
+            with open(path, "w") as file:
+                file.write("changed")
+        return lambda content: [{"description": bytes(content).decode(), "locale": "en"}]
+    appended, _ = enrichment.image_text_table(spark, scratch_dir, recognizer, lambda: str.upper)
+    assert sorted(map(tuple, appended.collect())) == [("one.png", "en", "ONE.PNG", "one.png"), ("two.png", "en", "TWO.PNG", "two.png")]
