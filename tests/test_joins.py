@@ -72,9 +72,12 @@ def test_recommendations_of_a_small_shop(spark):
     assert got == [(1, 1, 12, 3), (2, 1, 11, 3), (3, 1, 11, 2), (3, 2, 12, 2)]
 
 
-def test_recommendations_shuffle_no_scores_of_single_purchases(spark, sf_mid):
+def test_recommendations_shuffle_no_scores_of_single_purchases(spark, scratch_dir):
     """Blocks of any size and form give the rows of the SQL, and no join pairs purchases with links row by row."""
-    con, items = duck(sf_mid), read_table(spark, sf_mid, "order_items")
+    row = F.col("id")
+    items = spark.range(4000).select(F.floor(row / 3).alias("order_id"), F.floor(row / 9).alias("user_id"), F.pmod(F.xxhash64(row), F.lit(300)).alias("product_id"))
+    items.write.parquet(os.path.join(scratch_dir, "order_items.parquet"))
+    con, items = duck(scratch_dir), read_table(spark, scratch_dir, "order_items")
     for form in ({}, {"block_rows": 1500}, {"block_rows": 1500, "full_cells": 0}):
         got = recommendations.recommended_products(items, **form)
         assert_same(got, con, recommendations.PERSONALIZED_PRODUCTS_SQL)
