@@ -16,8 +16,8 @@ from fieldstone.llm import exact, minhash, packing, quality, repeats, sentencepi
 from fieldstone.llm.charmap import CharMap
 from fieldstone.llm.runindex import RunLengthIndex
 from fieldstone.llm.texthash import shingle_sets, text_bytes
-from fieldstone.llm.tokencoder import MAX_ID, decode_ids, encode_ids
-from fieldstone.llm.tokens import json_encoder, tokenizer_path
+from fieldstone.llm.tokencoder import MAX_ID, _Frequencies, _Model, decode_ids, encode_ids
+from fieldstone.llm.tokens import WordEncoder, json_encoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, id int, row string"
 
@@ -147,6 +147,30 @@ def test_token_coder_round_trip():
         decode_ids(frequencies, [(crc ^ 1, n, code)])
 
 
+def test_token_coder_leaves_room_for_every_id():
+    """However sure one prediction is, the others keep a share."""
+    model = _Model(2, _Frequencies(np.ones(9, np.uint8)))
+    for sure, other in ((4056, 40), (40, 4056), (4056, 4056), (40, 40)):
+        model.trust_two[:], model.trust_one[:] = sure, other
+        first, second = model.predict()
+        assert (0 < first).all() and (first < second).all() and (second < 4096).all()
+
+
+def test_new_words_are_encoded_as_running_text():
+    """Each letter is an id here; words that would not stay apart begin a text of their own."""
+    sent = []
+
+    def encode(texts):
+        sent.extend(texts)
+        return [list(text.encode()) for text in texts]
+    rows = ["first " + " ".join(f"w{k}" for k in range(1000)), "é \t", "last w1 w2", ""]
+    encoder = WordEncoder(encode, id_bytes=np.ones(256, np.int64))
+    for _ in range(2):
+        assert [bytes(ids.tolist()).decode() for ids in encoder(*text_bytes(pa.array(rows)))] == rows
+    assert len(sent) < 30 and all(text[0] == " " or text[0] in "fél" or text.isspace() for text in sent)
+    assert not any(text[:-1].endswith("\t") for text in sent)
+
+
 def test_odd_token_files(spark, scratch_dir):
     """No rows give no file; rows without an id come first, and repeated rows follow each other."""
     tokenizer = tokenizer_path("byte_bpe_50k.json")
